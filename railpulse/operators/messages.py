@@ -254,3 +254,44 @@ def feed_health_hourly(messages: DataFrame, parsed: DataFrame, clean: DataFrame)
         F.coalesce("entities", F.lit(0)).alias("entities"),
         F.coalesce("clean_reports", F.lit(0)).alias("clean_reports"),
         F.coalesce("trains", F.lit(0)).alias("trains"))
+
+
+def duplicate_train_in_message(clean: DataFrame) -> DataFrame:
+    """Messages in which one train reports more than once, and the element that wins by arrival."""
+    g = clean.groupBy("msg_offset", "train_id").agg(
+        F.first("feed_id").alias("feed_id"), F.count(F.lit(1)).alias("reports"),
+        F.max("entity_idx").alias("kept_entity_idx"),
+        F.count_distinct("timestamp").alias("distinct_timestamps"))
+    return g.where(F.col("reports") >= 2)
+
+
+def feed_gaps(messages: DataFrame, min_gap_s: int = 600, bucket_s: int = 3600) -> DataFrame:
+    """Stretches longer than ``min_gap_s`` with no message at all from an operator."""
+    from railpulse.functions import scan
+
+    df = distinct_offsets(messages, ["msg_offset", "feed_id", "received_at"])
+    bucket = F.floor(F.unix_micros("received_at") / F.lit(bucket_s * 1_000_000))
+    df = scan.previous_row(df, ["feed_id"], ["received_at", "msg_offset"], ["received_at", "msg_offset"], bucket)
+    gap = epoch_seconds(F.col("received_at")) - epoch_seconds(F.col("prev_received_at"))
+    df = df.where(F.col("prev_received_at").isNotNull()).withColumn("gap_s", gap)
+    return df.where(F.col("gap_s") > min_gap_s).select(
+        "feed_id", F.col("prev_received_at").alias("gap_start"), F.col("received_at").alias("gap_end"),
+        "gap_s", F.col("prev_msg_offset").alias("before_offset"), F.col("msg_offset").alias("after_offset"))
+
+
+def quiet_periods(classified: DataFrame, bucket_s: int = 3600) -> DataFrame:
+    """Runs of consecutive heartbeats per operator; data ends a run, other messages are skipped."""
+    from railpulse.functions import scan
+
+    df = classified.where(F.col("kind").isin(DATA, HEARTBEAT)).select("feed_id", "msg_offset", "received_at", "kind")
+    bucket = F.floor(F.unix_micros("received_at") / F.lit(bucket_s * 1_000_000))
+    df = scan.running(df, ["feed_id"], ["received_at", "msg_offset"], (F.col("kind") == DATA).cast("int"),
+                      "_run", bucket)
+    hb = df.where(F.col("kind") == HEARTBEAT)
+    g = hb.groupBy("feed_id", "_run").agg(
+        F.min_by(F.struct("msg_offset", "received_at"), F.struct("received_at", "msg_offset")).alias("_a"),
+        F.max_by(F.struct("msg_offset", "received_at"), F.struct("received_at", "msg_offset")).alias("_b"),
+        F.count(F.lit(1)).alias("heartbeats"))
+    return g.select("feed_id", F.col("_a.msg_offset").alias("first_offset"), F.col("_b.msg_offset").alias("last_offset"),
+                    F.col("_a.received_at").alias("started_at"), F.col("_b.received_at").alias("ended_at"),
+                    "heartbeats")

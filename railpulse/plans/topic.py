@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse import tables
+from railpulse.operators import lateness, stations, trips
 from railpulse.operators import messages as msg
 from railpulse.operators import positions as pos
-from railpulse.session import prepare
+from railpulse.session import checkpoint_root, prepare
 
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +81,63 @@ def latest_positions_event_time(spark: SparkSession, root: str) -> DataFrame:
 
 def position_history(spark: SparkSession, root: str) -> DataFrame:
     return pos.position_history(clean_reports(spark, root, dedupe=False))
+
+
+def duplicate_train_in_message(spark: SparkSession, root: str) -> DataFrame:
+    return msg.duplicate_train_in_message(clean_reports(spark, root))
+
+
+def feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return msg.feed_gaps(_topic(spark, root))
+
+
+def quiet_periods(spark: SparkSession, root: str) -> DataFrame:
+    return msg.quiet_periods(msg.classify_messages(_topic(spark, root)))
+
+
+def late_reports(spark: SparkSession, root: str) -> DataFrame:
+    return lateness.late_reports(clean_reports(spark, root))
+
+
+def future_reports(spark: SparkSession, root: str) -> DataFrame:
+    return lateness.future_reports(clean_reports(spark, root))
+
+
+def report_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return lateness.report_lag_quantiles(clean_reports(spark, root))
+
+
+def watermark_drop_rate(spark: SparkSession, root: str) -> DataFrame:
+    return lateness.watermark_drop_rate(clean_reports(spark, root))
+
+
+def out_of_order_reports(spark: SparkSession, root: str) -> DataFrame:
+    clean = clean_reports(spark, root, dedupe=False)
+    arrival = pos.latest_reports(clean, pos.ARRIVAL, ["feed_id", "timestamp"])
+    event = pos.latest_reports(clean, pos.EVENT_TIME, ["feed_id", "timestamp"])
+    return lateness.out_of_order_reports(clean_reports(spark, root), arrival, event)
+
+
+def train_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return trips.train_sessions(history_reports(spark, root))
+
+
+def train_trip_segments(spark: SparkSession, root: str) -> DataFrame:
+    return trips.train_trip_segments(history_reports(spark, root))
+
+
+def trip_observed_spans(spark: SparkSession, root: str) -> DataFrame:
+    return trips.trip_observed_spans(history_reports(spark, root))
+
+
+def implied_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return trips.implied_speed_outliers(history_reports(spark, root))
+
+
+def coupled_consists(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return trips.coupled_consists(history_reports(spark, root))
+
+
+def position_grid_density(spark: SparkSession, root: str) -> DataFrame:
+    return stations.position_grid_density(history_reports(spark, root))
