@@ -145,3 +145,22 @@ def busiest_stations(spark: SparkSession, root: str) -> DataFrame:
 def nearest_stop(spark: SparkSession, root: str) -> DataFrame:
     latest = pos.latest_reports(topic.clean_reports(spark, root, dedupe=False), pos.ARRIVAL)
     return stations.nearest_stop(latest, static_stops(spark, root))
+
+
+def land_static_tables(spark: SparkSession, files: DataFrame, dest: str) -> DataFrame:
+    return sf.land_static_tables(files, dest)
+
+
+def static_feed_landing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land every operator's static tables and report the rows landed per operator and table."""
+    from railpulse.session import work_dir
+
+    dest = work_dir(spark, "static-landing")
+    landed = sf.land_static_tables(_files(spark, root), dest).distinct()
+    counts = None
+    for table in sf.TABLE_READERS:
+        c = spark.read.parquet(f"{dest}/{table}").groupBy("feed_id").agg(F.count(F.lit(1)).alias("rows")) \
+            .withColumn("table_name", F.lit(table))
+        counts = c if counts is None else counts.unionByName(c)
+    out = landed.join(counts, ["feed_id", "table_name"], "left")
+    return out.select("feed_id", "table_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

@@ -7,6 +7,7 @@ returns a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railpulse import tables
 from railpulse.operators import lateness, stations, trips
@@ -46,7 +47,12 @@ def clean_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malformed_messages(spark: SparkSession, root: str) -> DataFrame:
-    return msg.malformed_messages(_topic(spark, root))
+    """Writes the quarantine table under the checkpoint root and returns it as written."""
+    from railpulse.session import work_dir
+
+    dest = work_dir(spark, "quarantine")
+    write_malformed_messages(spark, root, dest)
+    return spark.read.parquet(dest)
 
 
 def normalize_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +64,12 @@ def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_log_compaction(spark: SparkSession, root: str) -> DataFrame:
-    return msg.message_log_compaction(_topic(spark, root))
+    """Writes the compacted log under the checkpoint root and returns it as written."""
+    from railpulse.session import work_dir
+
+    dest = work_dir(spark, "compacted-log")
+    write_message_log_compaction(spark, root, dest)
+    return spark.read.parquet(dest)
 
 
 def field_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -141,3 +152,31 @@ def coupled_consists(spark: SparkSession, root: str) -> DataFrame:
 
 def position_grid_density(spark: SparkSession, root: str) -> DataFrame:
     return stations.position_grid_density(history_reports(spark, root))
+
+
+def publish_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Publish normalized messages keyed by operator, in offset order per operator.
+
+    The outbound topic is written under the checkpoint root; the returned rows
+    are the records as a reader sees them.
+    """
+    from railpulse.session import work_dir
+    from railpulse.streaming import sinks
+
+    records = msg.normalize_messages(_topic(spark, root)).select(
+        F.col("feed_id").alias("key"), F.col("payload").alias("value"), F.col("msg_offset").alias("source_offset"))
+    dest = work_dir(spark, "outbound-topic")
+    sinks.publish(records, dest)
+    return sinks.read_published(spark, dest).select("key", "value", "source_offset")
+
+
+def write_message_log_compaction(spark: SparkSession, root: str, dest: str) -> None:
+    """Write the compacted log ordered by topic, partition and offset, ready for replay."""
+    log = msg.message_log_compaction(_topic(spark, root))
+    log.repartitionByRange("topic", "kafka_partition", "msg_offset") \
+        .sortWithinPartitions("topic", "kafka_partition", "msg_offset").write.mode("overwrite").parquet(dest)
+
+
+def write_malformed_messages(spark: SparkSession, root: str, dest: str) -> None:
+    """Write the quarantine table of unreadable messages."""
+    msg.malformed_messages(_topic(spark, root)).write.mode("overwrite").parquet(dest)

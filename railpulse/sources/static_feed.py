@@ -168,3 +168,27 @@ def read_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
     rel = F.regexp_replace(F.col("path"), r"^.*?" + base.split("/")[-1] + "/", "")
     return df.select(F.concat(F.lit("static/"), rel).alias("path"),
                      F.col("modificationTime").alias("modified_at"), "length", "content")
+
+
+def land_static_tables(files: DataFrame, dest: str) -> DataFrame:
+    """Write the six typed tables under ``dest/<table>``, partitioned by ``feed_id``.
+
+    Only the partitions of the operators present in ``files`` are replaced
+    (dynamic partition overwrite), so landing one operator leaves the others.
+    A table file that is not valid UTF-8 fails the job. Returns the landed
+    files: ``feed_id`` and ``table_name``.
+    """
+    spark = files.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    p = _normalized_path()
+    name = F.regexp_extract(p, _PATH, 2)
+    expected = files.where(p.rlike(_PATH) & name.isin(*TABLE_FILES))
+    checked = expected.withColumn(
+        "_ok", F.when(F.expr("is_valid_utf8(CAST(content AS STRING))"), F.lit(True))
+        .otherwise(F.raise_error(F.concat(F.lit("unreadable static file: "), F.col("path")))))
+    checked = checked.where(F.col("_ok")).drop("_ok").checkpoint(eager=True)
+    for table in TABLE_READERS:
+        read_table(checked, table).repartition("feed_id").write.mode("overwrite") \
+            .partitionBy("feed_id").parquet(f"{dest}/{table}")
+    return checked.select(F.regexp_extract(p, _PATH, 1).alias("feed_id"),
+                          F.regexp_replace(F.regexp_extract(p, _PATH, 2), r"\.txt$", "").alias("table_name"))
