@@ -109,7 +109,22 @@ def with_structure(messages: DataFrame) -> DataFrame:
         "heartbeat_time",
         F.when((F.col("kind") == HEARTBEAT) & time_text.rlike(_HEARTBEAT_TIME),
                F.expr("try_cast(get_json_object(_text, '$.Time') AS timestamp_ntz)")))
-    return df.drop("_first", "_arr", "_form")
+    return _parse_once(df.drop("_first", "_arr", "_form"), STRUCTURE_COLUMNS)
+
+
+STRUCTURE_COLUMNS = ["_text", "reason", "kind", "shape", "_elements", "entities", "heartbeat_time"]
+
+
+def _parse_once(df: DataFrame, derived: list[str]) -> DataFrame:
+    """Compute ``derived`` once per row behind a one-row generator.
+
+    A filter on a projected column is pushed below the projection with the
+    column's expression substituted, which would parse the payload again for
+    every reference. Columns produced by a generator stay where they are, so
+    filters on ``kind`` and the like run on the parsed values.
+    """
+    base = [c for c in df.columns if c not in derived]
+    return df.select(*base, F.inline(F.array(F.struct(*[F.col(c) for c in derived]))))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
