@@ -159,7 +159,7 @@ def static_feed_landing_job(spark: SparkSession, root: str) -> DataFrame:
     landed = sf.land_static_tables(_files(spark, root), dest).distinct()
     counts = None
     for table in sf.TABLE_READERS:
-        c = spark.read.parquet(f"{dest}/{table}").groupBy("feed_id").agg(F.count(F.lit(1)).alias("rows")) \
+        c = sf.read_landed(spark, dest, table).groupBy("feed_id").agg(F.count(F.lit(1)).alias("rows")) \
             .withColumn("table_name", F.lit(table))
         counts = c if counts is None else counts.unionByName(c)
     out = landed.join(counts, ["feed_id", "table_name"], "left")

@@ -192,3 +192,22 @@ def land_static_tables(files: DataFrame, dest: str) -> DataFrame:
             .partitionBy("feed_id").parquet(f"{dest}/{table}")
     return checked.select(F.regexp_extract(p, _PATH, 1).alias("feed_id"),
                           F.regexp_replace(F.regexp_extract(p, _PATH, 2), r"\.txt$", "").alias("table_name"))
+
+
+# Typed columns of each landed table; ``feed_id`` is text even when it looks numeric.
+TABLE_DDL = {
+    "agency": "feed_id string, " + ", ".join(f"{c} string" for c in AGENCY_COLUMNS),
+    "routes": ("feed_id string, route_id string, agency_id string, route_short_name string, route_long_name string, "
+               "route_type int, route_color string, route_text_color string, line string"),
+    "stops": "feed_id string, stop_id string, stop_name string, stop_lat double, stop_lon double",
+    "calendar": ("feed_id string, service_id string, monday boolean, tuesday boolean, wednesday boolean, "
+                 "thursday boolean, friday boolean, saturday boolean, sunday boolean, start_date date, end_date date"),
+    "calendar_dates": "feed_id string, service_id string, date date, exception_type int",
+    "trips": ("feed_id string, route_id string, service_id string, trip_id string, trip_headsign string, "
+              "direction_id int"),
+}
+
+
+def read_landed(spark: SparkSession, dest: str, table: str) -> DataFrame:
+    """A landed table read back with its declared schema."""
+    return spark.read.schema(TABLE_DDL[table]).parquet(f"{dest}/{table}")
