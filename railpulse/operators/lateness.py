@@ -60,14 +60,15 @@ def watermark_drop_rate(clean: DataFrame, delay_s: int = 600, bucket_s: int = 60
 
 
 def out_of_order_reports(clean: DataFrame, latest_arrival: DataFrame, latest_event: DataFrame,
-                         bucket_s: int = 3600) -> DataFrame:
+                         offsets_per_bucket: int = 4096) -> DataFrame:
     """Late overwrites per operator: reports arriving after a newer one of the same train.
 
+    Arrival order is the message offset, so the scan buckets by offset range.
     ``changed_latest`` counts trains whose last-arrived row differs in report
     time from their newest row.
     """
-    df = clean.select("feed_id", "train_id", "msg_offset", "entity_idx", "timestamp", "received_at")
-    bucket = F.floor(F.unix_micros("received_at") / F.lit(bucket_s * 1_000_000))
+    df = clean.select("feed_id", "train_id", "msg_offset", "entity_idx", "timestamp")
+    bucket = F.floor(F.col("msg_offset") / F.lit(offsets_per_bucket))
     df = scan.running(df, ["train_id"], ["msg_offset", "entity_idx"], F.col("timestamp"),
                       "_max_before", bucket, how="max", include_current=False)
     df = df.where(F.col("timestamp").isNotNull())

@@ -117,15 +117,30 @@ def line_catalog(routes: DataFrame) -> DataFrame:
         names("route_long_name").alias("long_names"))
 
 
-def approx_distinct_trains_per_line(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Distinct trains per operator, line and UTC day from a HyperLogLog++ sketch.
+def train_sketches(rows: DataFrame, lg_k: int = 12) -> DataFrame:
+    """A mergeable HyperLogLog sketch of distinct trains, and the exact report count,
+    per operator, line and UTC day.
 
-    ``approx_count_distinct`` merges partial sketches per task before the
-    shuffle, so the cost does not depend on how many reports a line has.
+    Sketches of any set of days or lines merge with :func:`rollup_trains`
+    without going back to the reports; small groups stay exact, since the
+    sketch keeps individual hashes until it fills.
     """
     return rows.groupBy("feed_id", "line", utc_date(F.col("timestamp")).alias("day")).agg(
-        F.approx_count_distinct("train_id", rsd).alias("trains_est"),
-        F.count(F.lit(1)).alias("reports"))
+        F.hll_sketch_agg("train_id", lg_k).alias("trains_sketch"), F.count(F.lit(1)).alias("reports"))
+
+
+def rollup_trains(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct-train estimates over any grouping of daily line sketches."""
+    return sketches.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("trains_sketch")).alias("trains_est"),
+        F.sum("reports").alias("reports"))
+
+
+def approx_distinct_trains_per_line(rows: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct trains per operator, line and UTC day, with the exact report count."""
+    s = train_sketches(rows, lg_k)
+    return s.select("feed_id", "line", "day", F.hll_sketch_estimate("trains_sketch").alias("trains_est"),
+                    "reports")
 
 
 def unmatched_references(clean: DataFrame, routes: DataFrame, trips: DataFrame) -> DataFrame:
