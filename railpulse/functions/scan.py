@@ -17,15 +17,21 @@ from pyspark.sql import functions as F
 _B = "_scan_bucket"
 
 
-def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
-    return df.withColumn(_B, bucket)
+def _with_bucket(df: DataFrame, bucket: Column, keys: list[str]) -> DataFrame:
+    """Add the bucket and hash-partition by (keys, bucket).
+
+    Both the per-bucket summary and the rows then start from this one
+    exchange, which Spark reuses, so the input is computed once; the join
+    and the window inside each bucket need no further shuffle of the rows.
+    """
+    return df.withColumn(_B, bucket).repartition(*keys, _B)
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
                  bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value in the row before, per key, in ``order``."""
     keys, order, cols = list(keys), list(order), list(cols)
-    d = _with_bucket(df, bucket)
+    d = _with_bucket(df, bucket, keys)
     carried = F.struct(*[F.col(c).alias(c) for c in cols])
     last = (d.groupBy(*keys, _B)
             .agg(F.max_by(carried, F.struct(*order)).alias("_last"))
@@ -48,7 +54,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Col
     """
     keys, order = list(keys), list(order)
     agg = {"sum": F.sum, "max": F.max}[how]
-    d = _with_bucket(df, bucket).withColumn("_v", value)
+    d = _with_bucket(df, bucket, keys).withColumn("_v", value)
     summary = (d.groupBy(*keys, _B).agg(agg("_v").alias("_bv"))
                .withColumn("_before", agg("_bv").over(
                    Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)))
