@@ -171,21 +171,14 @@ def _digits_bigint(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
 
 
-def parse_vehicles(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One typed row per object element of every data message, in either shape.
-
-    ``entity_idx`` is the element's 0-based position, null elements counted.
-    With ``dedupe`` rows that landing wrote twice give one row; callers whose
-    next step is an aggregation that absorbs identical copies pass ``False``.
-    """
-    df = with_structure(messages.select("msg_offset", "feed_id", "received_at", "payload")
-                        .where(F.col("payload").isNotNull()))
-    df = df.where(F.col("kind") == DATA)
-    df = df.select("msg_offset", "feed_id", "received_at",
+def _entities(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One typed row per object element of ``_elements``; ``extra`` columns are carried along."""
+    extra = extra or []
+    df = df.select("msg_offset", "feed_id", "received_at", *extra,
                    F.posexplode_outer("_elements").alias("entity_idx", "e"))
     df = df.where(F.col("e").isNotNull())
     v = F.col("e.vehicle")
-    out = df.select(
+    return df.select(
         "msg_offset",
         F.col("entity_idx").cast("int").alias("entity_idx"),
         "feed_id", "received_at",
@@ -199,7 +192,20 @@ def parse_vehicles(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         _digits_bigint(v["timestamp"]).alias("timestamp"),
         v["trip"]["startTime"].alias("start_time"),
         v["trip"]["startDate"].alias("start_date"),
+        *extra,
     )
+
+
+def parse_vehicles(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One typed row per object element of every data message, in either shape.
+
+    ``entity_idx`` is the element's 0-based position, null elements counted.
+    With ``dedupe`` rows that landing wrote twice give one row; callers whose
+    next step is an aggregation that absorbs identical copies pass ``False``.
+    """
+    df = with_structure(messages.select("msg_offset", "feed_id", "received_at", "payload")
+                        .where(F.col("payload").isNotNull()))
+    out = _entities(df.where(F.col("kind") == DATA))
     if dedupe:
         out = out.dropDuplicates(["msg_offset", "entity_idx"])
     return out
@@ -246,22 +252,29 @@ def field_coverage(parsed: DataFrame) -> DataFrame:
     )
 
 
-def feed_health_hourly(messages: DataFrame, parsed: DataFrame, clean: DataFrame) -> DataFrame:
-    """Hourly health of each feed: messages by kind, entities parsed, clean reports and trains."""
-    msgs = distinct_offsets(messages, ["msg_offset", "feed_id", "received_at", "payload"])
-    msgs = with_structure(msgs).select(
-        "feed_id", utc_hour_start(epoch_seconds(F.col("received_at"))).alias("hour_start"), "kind")
-    per_msg = msgs.groupBy("feed_id", "hour_start").agg(
+def feed_health_hourly(messages: DataFrame) -> DataFrame:
+    """Hourly health of each feed: messages by kind, entities parsed, clean reports and trains.
+
+    The topic is parsed once and hash-partitioned by ``msg_offset``; the
+    message-level and entity-level de-duplications then run inside those
+    partitions, and only per-hour partial counts are shuffled.
+    """
+    from railpulse.operators.positions import clean_positions
+
+    s = with_structure(messages.select("msg_offset", "feed_id", "received_at", "payload"))
+    s = s.withColumn("hour_start", utc_hour_start(epoch_seconds(F.col("received_at"))))
+    s = s.select("msg_offset", "feed_id", "received_at", "hour_start", "kind", "_elements").repartition("msg_offset")
+    per_msg = s.dropDuplicates(["msg_offset"]).groupBy("feed_id", "hour_start").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("kind") == DATA, 1)).alias("data"),
         F.count(F.when(F.col("kind") == HEARTBEAT, 1)).alias("heartbeats"),
         F.count(F.when(F.col("kind") == MALFORMED, 1)).alias("malformed"),
         F.count(F.when(F.col("kind").isNull(), 1)).alias("null_payloads"))
+    parsed = _entities(s.where(F.col("kind") == DATA), ["hour_start"]).dropDuplicates(["msg_offset", "entity_idx"])
+    ents = parsed.groupBy("feed_id", "hour_start").agg(F.count(F.lit(1)).alias("entities"))
     hour = utc_hour_start(epoch_seconds(F.col("received_at"))).alias("hour_start")
-    ents = parsed.groupBy("feed_id", hour).agg(F.count(F.lit(1)).alias("entities"))
-    reps = clean.groupBy("feed_id", hour).agg(
-        F.count(F.lit(1)).alias("clean_reports"),
-        F.count_distinct("train_id").alias("trains"))
+    reps = clean_positions(parsed).groupBy("feed_id", hour).agg(
+        F.count(F.lit(1)).alias("clean_reports"), F.count_distinct("train_id").alias("trains"))
     out = (per_msg.join(ents, ["feed_id", "hour_start"], "left")
            .join(reps, ["feed_id", "hour_start"], "left"))
     return out.select(

@@ -205,7 +205,31 @@ SELECT coalesce(a.train_id, b.train_id) AS train_id,
        a."timestamp" AS stored_timestamp, b."timestamp" AS stream_timestamp
 FROM stored a FULL OUTER JOIN stream b ON a.train_id = b.train_id"""
 
+FEED_HEALTH_HOURLY_SQL = "WITH " + _CLEAN + r""",
+hours AS (
+  SELECT m.feed_id, to_timestamp(floor(epoch_us(m.received_at) / 3600e6) * 3600) AS hour_start,
+         c.kind
+  FROM msgs m LEFT JOIN classified c USING (msg_offset)),
+per_msg AS (
+  SELECT feed_id, hour_start, count(*) AS messages,
+         count(*) FILTER (WHERE kind = 'data') AS data,
+         count(*) FILTER (WHERE kind = 'heartbeat') AS heartbeats,
+         count(*) FILTER (WHERE kind = 'malformed') AS malformed,
+         count(*) FILTER (WHERE kind IS NULL) AS null_payloads
+  FROM hours GROUP BY ALL),
+ents AS (
+  SELECT feed_id, to_timestamp(floor(epoch_us(received_at) / 3600e6) * 3600) AS hour_start, count(*) AS entities
+  FROM parsed GROUP BY ALL),
+reps AS (
+  SELECT feed_id, to_timestamp(floor(epoch_us(received_at) / 3600e6) * 3600) AS hour_start,
+         count(*) AS clean_reports, count(DISTINCT train_id) AS trains
+  FROM clean GROUP BY ALL)
+SELECT p.feed_id, p.hour_start, messages, data, heartbeats, malformed, null_payloads,
+       coalesce(entities, 0) AS entities, coalesce(clean_reports, 0) AS clean_reports, coalesce(trains, 0) AS trains
+FROM per_msg p LEFT JOIN ents USING (feed_id, hour_start) LEFT JOIN reps USING (feed_id, hour_start)"""
+
 REFERENCE_SQL = {
+    "feed_health_hourly": FEED_HEALTH_HOURLY_SQL,
     "parse_vehicles": PARSE_VEHICLES_SQL,
     "classify_messages": CLASSIFY_MESSAGES_SQL,
     "malformed_messages": MALFORMED_MESSAGES_SQL,

@@ -10,7 +10,7 @@ from railpulse.operators import positions as pos
 from railpulse.operators import routes as rt
 from railpulse.operators import stations, timetable, trips
 from railpulse.plans import topic
-from railpulse.session import prepare
+from railpulse.session import checkpoint_root, prepare
 from railpulse.sources import static_feed as sf
 
 
@@ -104,8 +104,9 @@ def approx_distinct_trains_per_line(spark: SparkSession, root: str) -> DataFrame
 
 
 def live_board(spark: SparkSession, root: str, max_age_s: int = 300) -> DataFrame:
+    checkpoint_root(spark)
     clean = topic.clean_reports(spark, root, dedupe=False)
-    latest = pos.latest_reports(clean, pos.ARRIVAL)
+    latest = pos.latest_reports(clean, pos.ARRIVAL).checkpoint(eager=True)
     enriched = enrich(spark, root, latest.select("msg_offset", "entity_idx", "feed_id", "route_id", "trip_id"))
     as_of = rt.epoch_now_of(tables.messages(spark, root))
     board = rt.live_board(latest.crossJoin(F.broadcast(as_of)), enriched, F.col("as_of_s"), max_age_s)
@@ -131,7 +132,9 @@ def trip_start_delay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return trips.train_daily_summary(topic.history_reports(spark, root), static_agency(spark, root))
+    hist = topic.materialized_history(spark, root, ["feed_id", "train_id", "timestamp", "trip_id", "latitude",
+                                                    "longitude"])
+    return trips.train_daily_summary(hist, static_agency(spark, root))
 
 
 def station_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +146,10 @@ def busiest_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nearest_stop(spark: SparkSession, root: str) -> DataFrame:
-    latest = pos.latest_reports(topic.clean_reports(spark, root, dedupe=False), pos.ARRIVAL)
+    """Latest positions are checkpointed (one row per train) before the growing-grid search."""
+    checkpoint_root(spark)
+    latest = pos.latest_reports(topic.clean_reports(spark, root, dedupe=False), pos.ARRIVAL,
+                                ["feed_id", "latitude", "longitude"]).checkpoint(eager=True)
     return stations.nearest_stop(latest, static_stops(spark, root))
 
 

@@ -34,6 +34,17 @@ def history_reports(spark: SparkSession, root: str) -> DataFrame:
     return pos.history_reports(clean_reports(spark, root, dedupe=False))
 
 
+def materialized_history(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
+    """The history columns an ordered scan needs, written once to the checkpoint folder.
+
+    Scans read their input in more than one branch; a reliable checkpoint makes
+    the topic parse and the first-arrival aggregation run once and survives
+    the loss of executors.
+    """
+    checkpoint_root(spark)
+    return history_reports(spark, root).select(*cols).checkpoint(eager=True)
+
+
 def classify_messages(spark: SparkSession, root: str) -> DataFrame:
     return msg.classify_messages(_topic(spark, root))
 
@@ -77,9 +88,7 @@ def field_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_health_hourly(spark: SparkSession, root: str) -> DataFrame:
-    topic = _topic(spark, root)
-    parsed = msg.parse_vehicles(topic)
-    return msg.feed_health_hourly(topic, parsed, pos.clean_positions(parsed))
+    return msg.feed_health_hourly(_topic(spark, root))
 
 
 def latest_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -123,18 +132,20 @@ def watermark_drop_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def out_of_order_reports(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_reports(spark, root, dedupe=False)
+    checkpoint_root(spark)
+    clean = clean_reports(spark, root).select(
+        "feed_id", "train_id", "msg_offset", "entity_idx", "timestamp").checkpoint(eager=True)
     arrival = pos.latest_reports(clean, pos.ARRIVAL, ["feed_id", "timestamp"])
     event = pos.latest_reports(clean, pos.EVENT_TIME, ["feed_id", "timestamp"])
-    return lateness.out_of_order_reports(clean_reports(spark, root), arrival, event)
+    return lateness.out_of_order_reports(clean, arrival, event)
 
 
 def train_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return trips.train_sessions(history_reports(spark, root))
+    return trips.train_sessions(materialized_history(spark, root, ["train_id", "timestamp", "trip_id"]))
 
 
 def train_trip_segments(spark: SparkSession, root: str) -> DataFrame:
-    return trips.train_trip_segments(history_reports(spark, root))
+    return trips.train_trip_segments(materialized_history(spark, root, ["train_id", "timestamp", "trip_id"]))
 
 
 def trip_observed_spans(spark: SparkSession, root: str) -> DataFrame:
@@ -142,12 +153,13 @@ def trip_observed_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def implied_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return trips.implied_speed_outliers(history_reports(spark, root))
+    return trips.implied_speed_outliers(
+        materialized_history(spark, root, ["train_id", "timestamp", "latitude", "longitude"]))
 
 
 def coupled_consists(spark: SparkSession, root: str) -> DataFrame:
-    checkpoint_root(spark)
-    return trips.coupled_consists(history_reports(spark, root))
+    return trips.coupled_consists(
+        materialized_history(spark, root, ["feed_id", "start_date", "trip_id", "train_id"]))
 
 
 def position_grid_density(spark: SparkSession, root: str) -> DataFrame:
