@@ -29,7 +29,7 @@ def first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_routes(reports: DataFrame, routes: DataFrame, trips: DataFrame | None,
-                agency: DataFrame) -> DataFrame:
+                agency: DataFrame, static_small: bool | None = None) -> DataFrame:
     """Attach route, line and operator names to each report; unmatched reports keep nulls.
 
     The route comes from the report's own route id when the operator's routes
@@ -38,16 +38,16 @@ def with_routes(reports: DataFrame, routes: DataFrame, trips: DataFrame | None,
     r = first_per_key(routes.where(F.col("route_id").isNotNull()).select(
         "feed_id", "route_id", "line", "route_short_name", "route_long_name", "agency_id"),
         ["feed_id", "route_id"])
-    r = broadcast_if_small(r)
+    r = broadcast_if_small(r, known_small=static_small)
     a = broadcast_if_small(first_per_key(
         agency.where(F.col("agency_id").isNotNull()).select("feed_id", "agency_id", "agency_name"),
-        ["feed_id", "agency_id"]))
+        ["feed_id", "agency_id"]), known_small=static_small)
     known = r.select("feed_id", F.col("route_id").alias("_msg_route"), F.lit(True).alias("_known"))
     df = reports.withColumnRenamed("route_id", "_msg_route").join(known, ["feed_id", "_msg_route"], "left")
     if trips is not None:
         t = broadcast_if_small(first_per_key(
             trips.where(F.col("trip_id").isNotNull()).select("feed_id", "trip_id", "route_id"),
-            ["feed_id", "trip_id"]).withColumnRenamed("route_id", "_trip_route"))
+            ["feed_id", "trip_id"]).withColumnRenamed("route_id", "_trip_route"), known_small=static_small)
         df = df.join(t, ["feed_id", "trip_id"], "left")
     else:
         df = df.withColumn("_trip_route", F.lit(None).cast("string"))

@@ -76,7 +76,7 @@ def static_feed_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich(spark: SparkSession, root: str, reports: DataFrame) -> DataFrame:
     f = _files(spark, root)
-    return rt.with_routes(reports, sf.routes(f), sf.trips(f), sf.agency(f))
+    return rt.with_routes(reports, sf.routes(f), sf.trips(f), sf.agency(f), static_small=sf.text_is_small(f))
 
 
 def with_routes(spark: SparkSession, root: str) -> DataFrame:
@@ -138,11 +138,14 @@ def train_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_visits(spark: SparkSession, root: str) -> DataFrame:
-    return stations.station_visits(topic.history_reports(spark, root), static_stops(spark, root))
+    small = sf.text_is_small(_files(spark, root))
+    return stations.station_visits(topic.history_reports(spark, root), static_stops(spark, root), stops_small=small)
 
 
 def busiest_stations(spark: SparkSession, root: str) -> DataFrame:
-    return stations.busiest_stations(topic.history_reports(spark, root), static_stops(spark, root))
+    small = sf.text_is_small(_files(spark, root))
+    return stations.busiest_stations(topic.history_reports(spark, root), static_stops(spark, root),
+                                     stops_small=small)
 
 
 def nearest_stop(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +153,7 @@ def nearest_stop(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     latest = pos.latest_reports(topic.clean_reports(spark, root, dedupe=False), pos.ARRIVAL,
                                 ["feed_id", "latitude", "longitude"]).checkpoint(eager=True)
-    return stations.nearest_stop(latest, static_stops(spark, root))
+    return stations.nearest_stop(latest, static_stops(spark, root), stops_small=sf.text_is_small(_files(spark, root)))
 
 
 def land_static_tables(spark: SparkSession, files: DataFrame, dest: str) -> DataFrame:

@@ -211,3 +211,18 @@ TABLE_DDL = {
 def read_landed(spark: SparkSession, dest: str, table: str) -> DataFrame:
     """A landed table read back with its declared schema."""
     return spark.read.schema(TABLE_DDL[table]).parquet(f"{dest}/{table}")
+
+
+def text_is_small(files: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the table files together hold at most ``max_bytes``, read from the listing's lengths.
+
+    Only the ``path`` and ``length`` columns are scanned, never the content, so
+    the check is one small job that bounds every table parsed from the files.
+    """
+    from railpulse.functions.joins import BROADCAST_MAX_TEXT_BYTES
+
+    limit = BROADCAST_MAX_TEXT_BYTES if max_bytes is None else max_bytes
+    p = _normalized_path()
+    total = (files.where(F.regexp_extract(p, _PATH, 2).isin(*TABLE_FILES))
+             .agg(F.coalesce(F.sum("length"), F.lit(0)).alias("n")).first()["n"])
+    return total <= limit
