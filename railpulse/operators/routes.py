@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.joins import broadcast_if_small
-from railpulse.functions.time import epoch_seconds, utc_date
+from railpulse.functions.time import utc_date
 
 WITH_ROUTES_COLUMNS = ["msg_offset", "entity_idx", "feed_id", "train_id", "timestamp", "latitude",
                        "longitude", "trip_id", "route_id", "route_source", "line", "route_short_name",
@@ -109,7 +109,8 @@ def live_board(latest: DataFrame, enriched: DataFrame, as_of: Column, max_age_s:
 def line_catalog(routes: DataFrame) -> DataFrame:
     """Route variants grouped into lines per operator, with their names."""
     df = routes.where(F.col("line").isNotNull())
-    names = lambda c: F.array_sort(F.collect_set(c))
+    def names(c: str) -> Column:
+        return F.array_sort(F.collect_set(c))
     return df.groupBy("feed_id", "line").agg(
         F.count_distinct("route_id").alias("variants"),
         names("route_id").alias("route_ids"),
@@ -167,7 +168,3 @@ def unmatched_references(clean: DataFrame, routes: DataFrame, trips: DataFrame)
 def epoch_now_of(messages: DataFrame) -> DataFrame:
     """One-row frame holding ``as_of_s``: the latest ``received_at``, truncated to seconds."""
     return messages.agg(F.unix_seconds(F.max("received_at")).alias("as_of_s"))
-
-
-def received_epoch(col: str = "received_at") -> Column:
-    return epoch_seconds(F.col(col))

@@ -9,8 +9,6 @@ the same partitions with the same rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +44,3 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 def append(df: DataFrame, path: str, partition_col: str) -> None:
     df.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
-
-
-def local_path(path: str) -> str:
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
