@@ -173,3 +173,10 @@ def static_feed_landing_job(spark: SparkSession, root: str) -> DataFrame:
         counts = c if counts is None else counts.unionByName(c)
     out = landed.join(counts, ["feed_id", "table_name"], "left")
     return out.select("feed_id", "table_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
+def station_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of trains to stops with arrival, departure and dwell time."""
+    hist = topic.materialized_history(spark, root, ["feed_id", "train_id", "timestamp", "latitude", "longitude"])
+    small = sf.text_is_small(_files(spark, root))
+    return stations.station_dwell_times(hist, static_stops(spark, root), stops_small=small)
