@@ -1,4 +1,4 @@
-"""Writing messages to a topic and keyed tables to storage."""
+"""Writing messages to a topic and the live table to a database."""
 
 from __future__ import annotations
 
@@ -35,3 +35,41 @@ def publish(records: DataFrame, path: str | None = None, kafka: dict | None = No
 def read_published(spark, path: str) -> DataFrame:
     """Records as a reader sees them: one per ``source_offset``, repeats from a retry skipped."""
     return spark.read.parquet(path).dropDuplicates(["source_offset"])
+
+
+def upsert_jdbc(rows: DataFrame, url: str, table: str, staging: str, properties: dict,
+                by_event_time: bool = False, attempts: int = 3) -> None:
+    """Upsert one row per train into a database table: staging write, then one merge statement.
+
+    ``rows`` (the live table's columns) are written to ``staging`` with Spark's
+    JDBC writer in batches; the merge then runs as a single
+    ``INSERT ... ON CONFLICT`` statement on the driver's JDBC connection and is
+    retried at most ``attempts`` times in all before the error is raised, which
+    fails the micro-batch and the stream. Used from ``foreachBatch``.
+    """
+    from railpulse.operators.store import jdbc_merge_statement
+
+    rows.write.mode("overwrite").option("truncate", "true").option("batchsize", 1000) \
+        .jdbc(url, staging, properties=properties)
+    jvm = rows.sparkSession.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in properties.items():
+        props.setProperty(k, str(v))
+    statement = jdbc_merge_statement(table, staging, by_event_time)
+    for attempt in range(1, attempts + 1):
+        conn = None
+        try:
+            conn = jvm.java.sql.DriverManager.getConnection(url, props)
+            conn.setAutoCommit(False)
+            st = conn.createStatement()
+            st.executeUpdate(statement)
+            conn.commit()
+            return
+        except Exception:
+            if conn is not None:
+                conn.rollback()
+            if attempt == attempts:
+                raise
+        finally:
+            if conn is not None:
+                conn.close()
