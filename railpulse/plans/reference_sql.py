@@ -228,7 +228,109 @@ SELECT p.feed_id, p.hour_start, messages, data, heartbeats, malformed, null_payl
        coalesce(entities, 0) AS entities, coalesce(clean_reports, 0) AS clean_reports, coalesce(trains, 0) AS trains
 FROM per_msg p LEFT JOIN ents USING (feed_id, hour_start) LEFT JOIN reps USING (feed_id, hour_start)"""
 
+WATERMARK_DROP_RATE_SQL = "WITH " + _CLEAN + r""",
+o AS (
+  SELECT feed_id, "timestamp",
+         max("timestamp") OVER (ORDER BY received_at, msg_offset, entity_idx
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM clean WHERE "timestamp" IS NOT NULL)
+SELECT feed_id, count(*) AS reports,
+       count(*) FILTER (WHERE m IS NOT NULL AND "timestamp" < m - 600) AS dropped,
+       (count(*) FILTER (WHERE m IS NOT NULL AND "timestamp" < m - 600)) / count(*) AS drop_share
+FROM o GROUP BY feed_id"""
+
+REDELIVERED_MESSAGES_SQL = "WITH " + _MESSAGES + r"""
+SELECT topic, feed_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       count(DISTINCT msg_offset) AS copies,
+       (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1e6 AS spread_s
+FROM classified
+WHERE kind = 'data' AND len(list_filter(arr, lambda x: json_type(x) = 'OBJECT')) >= 1
+GROUP BY topic, feed_id, payload HAVING count(DISTINCT msg_offset) >= 2"""
+
+QUIET_PERIODS_SQL = "WITH " + _MESSAGES + r""",
+k AS (
+  SELECT feed_id, msg_offset, received_at, kind,
+         sum(CASE WHEN kind = 'data' THEN 1 ELSE 0 END)
+           OVER (PARTITION BY feed_id ORDER BY received_at, msg_offset) AS run
+  FROM classified WHERE kind IN ('data', 'heartbeat'))
+SELECT feed_id, arg_min(msg_offset, (received_at, msg_offset)) AS first_offset,
+       arg_max(msg_offset, (received_at, msg_offset)) AS last_offset,
+       min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS heartbeats
+FROM k WHERE kind = 'heartbeat' GROUP BY feed_id, run"""
+
+TRAIN_TRIP_SEGMENTS_SQL = "WITH " + _CLEAN + r""",
+s AS (
+  SELECT train_id, "timestamp", trip_id,
+         CASE WHEN lag(trip_id) OVER w IS NULL OR lag(trip_id) OVER w <> trip_id THEN 1 ELSE 0 END AS starts
+  FROM history WHERE trip_id IS NOT NULL WINDOW w AS (PARTITION BY train_id ORDER BY "timestamp")),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY train_id ORDER BY "timestamp") AS seg FROM s)
+SELECT train_id, min("timestamp") AS segment_start, max("timestamp") AS segment_end, any_value(trip_id) AS trip_id,
+       count(*) AS reports
+FROM n GROUP BY train_id, seg"""
+
+_LATEST_BY_EVENT_TIME = r"""
+  SELECT * FROM clean
+  QUALIFY row_number() OVER (PARTITION BY train_id
+                             ORDER BY "timestamp" DESC NULLS LAST, msg_offset DESC, entity_idx DESC) = 1"""
+
+STALE_TRAINS_SQL = "WITH " + _CLEAN + r""",
+stored AS (""" + DEDUPE_STORED_POSITIONS_SQL + r"""),
+stream AS (""" + _LATEST_BY_EVENT_TIME + r"""),
+known AS (
+  SELECT coalesce(s.train_id, t.train_id) AS train_id,
+         CASE WHEN s.train_id IS NOT NULL AND (t.train_id IS NULL OR t."timestamp" IS NULL
+                   OR (s."timestamp" IS NOT NULL AND s."timestamp" >= t."timestamp"))
+              THEN s."timestamp" ELSE t."timestamp" END AS "timestamp"
+  FROM stored t FULL OUTER JOIN stream s ON t.train_id = s.train_id),
+as_of AS (SELECT CAST(floor(epoch_us(max(received_at)) / 1e6) AS BIGINT) AS s FROM vehicle_messages)
+SELECT train_id, "timestamp", to_timestamp("timestamp") AS last_report_at,
+       as_of.s - "timestamp" AS silent_s
+FROM known, as_of
+WHERE "timestamp" IS NULL OR as_of.s - "timestamp" > 900"""
+
+IMPLIED_SPEED_OUTLIERS_SQL = "WITH " + _CLEAN + r""",
+p AS (
+  SELECT train_id, "timestamp", latitude, longitude,
+         lag("timestamp") OVER w AS prev_timestamp, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
+  FROM history WINDOW w AS (PARTITION BY train_id ORDER BY "timestamp")),
+d AS (
+  SELECT *, 2 * 6371.0088 * asin(sqrt(least(1.0, greatest(0.0,
+           pow(sin(radians(latitude - plat) / 2), 2)
+           + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2))))) AS distance_km
+  FROM p WHERE prev_timestamp IS NOT NULL)
+SELECT train_id, "timestamp", prev_timestamp, distance_km,
+       distance_km / (("timestamp" - prev_timestamp) / 3600.0) AS speed_kmh
+FROM d WHERE distance_km / (("timestamp" - prev_timestamp) / 3600.0) > 200"""
+
+OUT_OF_ORDER_REPORTS_SQL = "WITH " + _CLEAN + r""",
+o AS (
+  SELECT feed_id, train_id, "timestamp",
+         max("timestamp") OVER (PARTITION BY train_id ORDER BY msg_offset, entity_idx
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM clean),
+per_feed AS (
+  SELECT feed_id, count(*) AS reports, count(*) FILTER (WHERE m > "timestamp") AS out_of_order,
+         count(DISTINCT train_id) FILTER (WHERE m > "timestamp") AS trains_affected
+  FROM o WHERE "timestamp" IS NOT NULL GROUP BY feed_id),
+arrival AS (
+  SELECT * FROM clean
+  QUALIFY row_number() OVER (PARTITION BY train_id ORDER BY msg_offset DESC, entity_idx DESC) = 1),
+event AS (""" + _LATEST_BY_EVENT_TIME + r"""),
+changed AS (
+  SELECT a.feed_id, count(*) AS changed_latest
+  FROM arrival a JOIN event e USING (train_id)
+  WHERE a."timestamp" IS DISTINCT FROM e."timestamp" GROUP BY a.feed_id)
+SELECT p.feed_id, reports, out_of_order, trains_affected, coalesce(changed_latest, 0) AS changed_latest
+FROM per_feed p LEFT JOIN changed USING (feed_id)"""
+
 REFERENCE_SQL = {
+    "stale_trains": STALE_TRAINS_SQL,
+    "implied_speed_outliers": IMPLIED_SPEED_OUTLIERS_SQL,
+    "out_of_order_reports": OUT_OF_ORDER_REPORTS_SQL,
+    "watermark_drop_rate": WATERMARK_DROP_RATE_SQL,
+    "redelivered_messages": REDELIVERED_MESSAGES_SQL,
+    "quiet_periods": QUIET_PERIODS_SQL,
+    "train_trip_segments": TRAIN_TRIP_SEGMENTS_SQL,
     "feed_health_hourly": FEED_HEALTH_HOURLY_SQL,
     "parse_vehicles": PARSE_VEHICLES_SQL,
     "classify_messages": CLASSIFY_MESSAGES_SQL,
