@@ -17,9 +17,11 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -32,8 +34,9 @@ _SAFE_CUT = re.compile(f"(?<=[^{_WHITE}]) (?=[^{_WHITE}])")
 # Encoded words kept per Python worker; the store is emptied when it is full.
 WORD_CACHE = 600_000
 PAIR_CACHE = 500_000
+ROWS_AT_ONCE = 500
 
-RESULT_SCHEMA = "doc_id BIGINT, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
+ENCODED = "doc_id BIGINT, ids ARRAY<INT>, decoded BINARY"
 
 
 class Neighbours(dict):
@@ -163,9 +166,9 @@ class PrefixTable:
 class Encoder:
     """Encode and decode texts, remembering the ids of words seen before."""
 
-    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
+    def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.matches = regex.compile(pattern).findall
+        self.matches = regex.compile(SPLIT_PATTERN).findall
         self.words: dict[str, tuple[int, ...]] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
 
@@ -211,15 +214,15 @@ class Encoder:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids))
 
 
-_encoders: dict[tuple[str, str], Encoder] = {}
+_encoders: dict[str, Encoder] = {}
 
 
-def _worker_encoder(rank_lines: bytes, pattern: str) -> Encoder:
+def _worker_encoder(rank_lines: bytes) -> Encoder:
     """One encoder per Python worker and vocabulary, so that later tasks find known words."""
-    key = (hashlib.sha256(rank_lines).hexdigest(), pattern)
+    key = hashlib.sha256(rank_lines).hexdigest()
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = Encoder(Vocabulary.parse(rank_lines), pattern)
+        _encoders[key] = Encoder(Vocabulary.parse(rank_lines))
     return _encoders[key]
 
 
@@ -231,27 +234,26 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
 
 
-def encode_documents(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Encode each whole text, decode the ids again, and return digests of both.
+def encode_documents(documents: DataFrame, rank_file: str) -> DataFrame:
+    """Encode each whole text and decode the ids again: ``doc_id, ids, decoded``.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are not read. A
-    null text counts as empty: no tokens, and digests of nothing. Every row
-    gives one row, repeated or null ids included.
+    null text counts as empty: no ids and no bytes. Every row gives one row,
+    repeated or null ids included. Special tokens are not recognized.
     """
     spark = documents.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(spark, rank_file))  # about 1 MB, fixed by the vocabulary
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _worker_encoder(ranks.value, pattern)
-        names = {i: str(i) for i in encoder.vocabulary.tokens}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _worker_encoder(ranks.value)
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                ids = encoder.encode(text or "")
-                rows.append((len(ids), hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest(),
-                             hashlib.sha256(encoder.decode(ids)).hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
-            yield out
-
-    return documents.select("doc_id", "text").mapInPandas(run, RESULT_SCHEMA)
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                encoded = [np.array(encoder.encode(t.as_py() or ""), dtype=np.int32) for t in part.column("text")]
+                ends = np.cumsum([0] + [len(ids) for ids in encoded], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded))),
+                     pa.array([encoder.decode(ids.tolist()) for ids in encoded], type=pa.binary())],
+                    names=["doc_id", "ids", "decoded"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ENCODED)

@@ -14,10 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railpulse.functions.joins import broadcast_if_small
 from railpulse.llm.text import count_words, cut
 
 CELL_BITS = 14
 LEVELS = 3
+# The table of thresholds is sent to all executors when it has at most this many sources.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -57,24 +60,47 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     take nothing. Equal rows share one hash and are taken or left together. The
     choice depends only on the rows, so reruns agree.
     """
-    range_bits = CELL_BITS * LEVELS
-    rows = cut(documents.select(
-        "doc_id", "source", count_words(F.col("text")).alias("size"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", "source", "text"), 64 - range_bits).alias("position")))
+    rows = cut(_placed(documents).select("doc_id", "source", "size", "position"))
+    return (_chosen(rows, _thresholds(rows, weights, share, most))
+            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def apply_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
+              most: int = 2) -> DataFrame:
+    """The mixed corpus: each document's row as often as ``mix`` takes it, columns unchanged."""
+    packed = _placed(documents.select("doc_id", "source", "text",
+                                      F.struct(*[documents[c] for c in documents.columns]).alias("whole")))
+    thresholds = _thresholds(cut(packed.select("source", "size", "position")), weights, share, most)
+    return (_chosen(packed, thresholds).where("copies > 0")
+            .select("whole", F.explode(F.expr("sequence(1, int(copies))")).alias("copy")).select("whole.*"))
+
+
+def _placed(documents: DataFrame) -> DataFrame:
+    """Add each document's size in words and its position in the hash range."""
+    position = F.shiftrightunsigned(F.xxhash64("doc_id", "source", "text"), 64 - CELL_BITS * LEVELS)
+    return documents.withColumns({"size": count_words(F.col("text")), "position": position})
+
+
+def _chosen(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add how often each row is taken."""
+    extra = F.when(F.col("position") < F.col("below"), 1).otherwise(0)
+    copies = F.when(F.col("size") > 0, F.col("whole_copies") + extra).otherwise(0).cast("long")
+    few = broadcast_if_small(thresholds, known_small=thresholds.count() <= BROADCAST_SOURCES)
+    return rows.join(few, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", copies)
+
+
+def _thresholds(rows: DataFrame, weights: Sequence[float], share: float, most: int) -> DataFrame:
+    """Per source, how often all of it is taken, and below which position once more."""
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     bounds = cut(targets.withColumn("whole", whole.cast("long")).select(
         "*", (F.col("target") - F.col("whole") * F.col("source_size")).alias("left"),
         F.lit(0).cast("long").alias("cell"), F.lit(0).cast("long").alias("cell_size")))
     for level in range(1, LEVELS + 1):
-        bounds = cut(_divide(rows, bounds, range_bits - level * CELL_BITS))
+        bounds = cut(_divide(rows, bounds, (LEVELS - level) * CELL_BITS))
     last = F.col("cell") + F.when(F.col("left") * 2 >= F.col("cell_size"), 1).otherwise(0)
-    bounds = bounds.select(F.col("source").alias("of"), "source_size", "target", "whole", last.alias("below"))
-    extra = F.when(F.col("position") < F.col("below"), 1).otherwise(0)
-    return (rows.join(bounds, F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("copies", F.when(F.col("size") > 0, F.col("whole") + extra).otherwise(0).cast("long"))
-            .select("doc_id", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+    return bounds.select(F.col("source").alias("of"), "source_size", "target", F.col("whole").alias("whole_copies"),
+                         last.alias("below"))
 
 
 def _divide(rows: DataFrame, bounds: DataFrame, shift: int) -> DataFrame:
@@ -93,11 +119,3 @@ def _divide(rows: DataFrame, bounds: DataFrame, shift: int) -> DataFrame:
         F.coalesce("hit.part", F.shiftleft("cell", CELL_BITS)).alias("cell"),
         F.coalesce("hit.part_size", F.lit(0)).alias("cell_size"))
 
-
-def apply_mix(documents: DataFrame, **how) -> DataFrame:
-    """The mixed corpus: each document's row as often as ``mix`` takes it, columns unchanged."""
-    chosen = (mix(documents, **how).where("copies > 0")
-              .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies")))
-    return (documents.join(chosen, F.col("doc_id") == F.col("taken_id"))
-            .withColumn("taken_copies", F.explode(F.expr("sequence(1, int(taken_copies))")))
-            .select(*[documents[c] for c in documents.columns]))

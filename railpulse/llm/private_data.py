@@ -27,6 +27,8 @@ CANDIDATE = r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D0-9]*+[0-9]){5}[^\x20\x09-\
 KINDS = ("email", "ip", "card", "phone")
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
+SPANS = "array<struct<start:bigint,rank:bigint,kind:string,end:bigint>>"
+
 ROUNDS = 3
 LEAST_KNOWN = 3
 TRUSTED = 0.5
@@ -114,27 +116,23 @@ def discover(spans: DataFrame) -> DataFrame:
 
 
 def find_private_data(documents: DataFrame) -> DataFrame:
-    """Personal data of every document.
+    """Personal data of every document: ``doc_id, ruled, spans``.
 
-    Needs ``doc_id`` and ``text``. Returns ``doc_id, n_email, n_ip, n_card,
-    n_phone, base_sha256, spans``: counts of what the rules find, a digest of
-    those spans, and all spans with those found by context, as
-    ``kind:start:end`` in code points, end exclusive, by start and then kind. A
-    null or empty text has none. Every row gives one row.
+    Needs ``doc_id`` and ``text``. ``ruled`` holds what the rules find, ``spans``
+    also what contexts reveal. Both are arrays of ``start, rank, kind, end`` in
+    code points, end exclusive, by start and then kind (``rank`` is its place in
+    ``KINDS``). A null or empty text has none. Every row gives one row.
     """
     matches = cut(find_matches(documents))
     spans = cut(place_matches(matches))
     found = discover(spans).select("value", F.col("kind").alias("found_kind"))
-    named = spans.where("kind != 'other'").select("row", "kind", "start", "end", F.lit(True).alias("base")).unionByName(
+    named = spans.where("kind != 'other'").select("row", "kind", "start", "end", F.lit(True).alias("by_rule")).unionByName(
         spans.where("kind = 'other'").join(found, "value")
-        .select("row", F.col("found_kind").alias("kind"), "start", "end", F.lit(False).alias("base")))
-    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    entry = F.struct("start", order.alias("order"), F.concat_ws(":", "kind", "start", "end").alias("text"))
-    texts = lambda c: F.array_join(F.transform(F.sort_array(c), lambda x: x["text"]), ",")
-    per_row = named.groupBy("row").agg(
-        *[F.count(F.when(F.col("base") & (F.col("kind") == k), 1)).alias(f"n_{k}") for k in KINDS],
-        texts(F.collect_list(F.when(F.col("base"), entry))).alias("base_spans"),
-        texts(F.collect_list(entry)).alias("spans"))
+        .select("row", F.col("found_kind").alias("kind"), "start", "end", F.lit(False).alias("by_rule")))
+    rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    span = F.struct("start", rank.alias("rank"), "kind", "end")
+    per_row = named.groupBy("row").agg(F.sort_array(F.collect_list(F.when(F.col("by_rule"), span))).alias("ruled"),
+                                       F.sort_array(F.collect_list(span)).alias("spans"))
+    some = lambda c: F.coalesce(F.col(c).cast(SPANS), F.array().cast(SPANS))
     return matches.select("row", "doc_id").join(per_row, "row", "left").select(
-        "doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in KINDS],
-        F.sha2(F.coalesce("base_spans", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"))
+        "doc_id", some("ruled").alias("ruled"), some("spans").alias("spans"))

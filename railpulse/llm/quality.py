@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.text import WORD, cut
+from railpulse.llm.text import WORD, cut, join_facts
 
 # A line is common when it is in more than this share of its host's different
 # texts, and in more than this many of them.
@@ -73,9 +73,9 @@ def common_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("n") > COMMON_SHARE * F.col("host_texts")).select("host", "key", "first_doc"))
 
 
-def _judge(documents: DataFrame, *columns: str) -> DataFrame:
+def _judge(documents: DataFrame) -> DataFrame:
     """``measure`` with verdicts and the keys of the lines to remove, on rows that are written once."""
-    measured = cut(measure(documents, *columns, "source").withColumn("row", F.monotonically_increasing_id()))
+    measured = cut(measure(documents, "doc_id", "source").withColumn("row", F.monotonically_increasing_id()))
     lines = measured.select("row", F.col("source").alias("host"), "doc_id", "text_key",
                             F.explode(F.array_distinct("line_words")).alias("line"))
     lines = lines.select("row", "host", "doc_id", "text_key", "line.key", "line.words")
@@ -99,15 +99,16 @@ def assess(documents: DataFrame) -> DataFrame:
     Needs ``doc_id``, ``source`` (the host) and ``text``. A null text has no
     words and fails; null hosts form one host; repeated rows are judged alike.
     """
-    return _judge(documents, "doc_id").select(
+    return _judge(documents).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_words_left")
 
 
 def clean(documents: DataFrame) -> DataFrame:
     """The documents that the rules keep, without their common lines; columns unchanged."""
-    whole = documents.select("doc_id", "source", "text", F.struct(*[documents[c] for c in documents.columns]).alias("whole"))
-    kept = _judge(whole, "doc_id", "whole").where("kept")
+    facts = (_judge(documents).where("kept").groupBy("doc_id", "text_key", F.col("source").alias("host"))
+             .agg(F.first("common").alias("common")))
+    kept = join_facts(documents, facts).where(F.col("whole.source").eqNullSafe(F.col("host")))
     lines = F.filter(F.split("whole.text", "\n"), lambda x: ~F.array_contains("common", _line_key(x)))
     text = F.when(F.col("common").isNull(), F.col("whole.text")).otherwise(F.array_join(lines, "\n"))
     return kept.select(*[text.alias(c) if c == "text" else F.col("whole")[c].alias(c) for c in documents.columns])

@@ -83,6 +83,7 @@ class GrayIndex:
 
     def __init__(self, groups: np.ndarray, prints: np.ndarray):
         self.prints = prints
+        _, self.root, self.sizes = np.unique(groups, return_inverse=True, return_counts=True)
         nodes, ones, zeros = groups, prints, ~prints  # bits set, and bits clear, in all below
         levels = []
         while True:
@@ -105,9 +106,18 @@ class GrayIndex:
             self.levels.append((ones, agreed & ~np.repeat(parent, counts), starts, counts))
             parent = agreed
 
-    def within(self, which: np.ndarray, root: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(self, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs within a group that differ in at most ``most`` bits, some queries at a time."""
+        reach, start = np.cumsum(self.sizes[self.root]), 0
+        while start < len(self.prints):
+            done = reach[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(reach, done + FRONTIER, side="right")))
+            yield self.within(np.arange(start, stop), most)
+            start = stop
+
+    def within(self, which: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a fingerprint of ``which`` and a later one of its group at most ``most`` bits away."""
-        value = self.prints[which]
+        value, root = self.prints[which], self.root[which]
         ones, zeros = self.top[0][root], self.top[1][root]
         far = np.bitwise_count((value ^ ones) & (ones | zeros))
         query, node = np.arange(len(which)), root
@@ -138,29 +148,26 @@ def _join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
 
 
+def index_groups(keys: np.ndarray, prints: np.ndarray) -> tuple[GrayIndex, np.ndarray]:
+    """An index over all groups of two or more equal keys, and the place of each of its items in the input."""
+    order = np.lexsort((gray_rank(prints), keys))
+    _, groups, sizes = np.unique(keys[order], return_inverse=True, return_counts=True)
+    several = sizes[groups] > 1
+    order = order[several]
+    return GrayIndex(groups[several], prints[order]), order
+
+
 def link_groups(keys: np.ndarray, prints: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join, inside each key's group, all fingerprints connected at ``most`` bits.
 
     A connected set of n gives n - 1 links, however many pairs it holds.
     """
-    order = np.lexsort((gray_rank(prints), keys))
-    keys, prints = keys[order], prints[order]
-    _, groups, sizes = np.unique(keys, return_inverse=True, return_counts=True)
-    several = sizes[groups] > 1
-    prints, groups = prints[several], groups[several]
-    if not len(prints):
-        return prints, prints
-    _, groups, sizes = np.unique(groups, return_inverse=True, return_counts=True)
-    index, label = GrayIndex(groups, prints), np.arange(len(prints))
-    reach = np.cumsum(sizes[groups])
-    start = 0
-    while start < len(prints):
-        done = reach[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(reach, done + FRONTIER, side="right")))
-        _join(label, *index.within(np.arange(start, stop), groups[start:stop], most))
-        start = stop
+    index, order = index_groups(keys, prints)
+    label = np.arange(len(order))
+    for a, b in index.pairs(most):
+        _join(label, a, b)
     moved = label != np.arange(len(label))
-    return prints[label[moved]], prints[moved]
+    return index.prints[label[moved]], index.prints[moved]
 
 
 def _block_keys(prints: np.ndarray, most: int) -> Iterator[np.ndarray]:

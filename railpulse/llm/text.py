@@ -24,3 +24,21 @@ def cut(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def parts_for(documents: DataFrame, text_bytes: int = 16 << 20) -> int:
+    """Number of parts that give each task about ``text_bytes`` of text, however large the corpus."""
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return total // text_bytes + 1
+
+
+def join_facts(documents: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join facts on ``doc_id`` and ``text_key`` (the text's hash) to whole rows, kept in the column ``whole``.
+
+    Packing the row keeps its columns apart from those of ``facts``. Null ids match.
+    """
+    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("whole"))
+    facts = facts.withColumnsRenamed({"doc_id": "fact_id", "text_key": "fact_key"})
+    same = (F.col("whole.doc_id").eqNullSafe(F.col("fact_id"))
+            & (F.xxhash64(F.coalesce("whole.text", F.lit(""))) == F.col("fact_key")))
+    return rows.join(facts, same, how)
