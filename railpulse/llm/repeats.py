@@ -29,6 +29,10 @@ from railpulse.llm.text import parts_for
 LENGTH = 50
 GRAM = 16
 CHUNK = 1 << 20
+# Text in one part, and how many tasks compare the suffixes of as much. Suffixes need the most
+# memory, some hundred bytes for each passage around a shared gram.
+PART_BYTES = 8 << 20
+TASKS_PER_PART = 3
 NO_ID = (1 << 63) - 1  # stands for a null id, which comes last
 
 _SENT = np.dtype([("text_key", "<i8"), ("doc", "<i8"), ("start", "<u4"), ("size", "<u4"), ("gram", "<u4")])
@@ -199,9 +203,9 @@ def _unique_texts(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.assign(rows=rows.loc[frame["text_key"]].to_numpy()).sort_values("doc", kind="stable")
 
 
-def _cells(gram: np.ndarray, parts: int) -> np.ndarray:
+def _cells(gram: np.ndarray, tasks: int) -> np.ndarray:
     """The comparing task of each gram in the high half, the gram's low half below."""
-    return (gram >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | gram & np.uint64(0xFFFFFFFF)
+    return (gram >> np.uint64(32)) % np.uint64(tasks) << np.uint64(32) | gram & np.uint64(0xFFFFFFFF)
 
 
 def _by_cell(cells: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -211,10 +215,10 @@ def _by_cell(cells: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield t, slice(a, b)
 
 
-def _report_grams(parts: int, length: int):
+def _report_grams(tasks: int, length: int):
     def report(frame: pd.DataFrame) -> pd.DataFrame:
         part, frame = int(frame["part"].iloc[0]), _unique_texts(frame)
-        found = [(_cells(g, parts), t) for t, _, _, g in stretches([t.encode("utf-8", "replace") for t in frame["text"]], length)]
+        found = [(_cells(g, tasks), t) for t, _, _, g in stretches([t.encode("utf-8", "replace") for t in frame["text"]], length)]
         if not found:
             return pd.DataFrame({"task": [], "part": [], "once": [], "several": []})
         cells, text = (np.concatenate(x) for x in zip(*found))
@@ -240,7 +244,7 @@ def _find_shared(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": frame["part"], "task": frame["task"], "grams": [x.tobytes() for x in own]})
 
 
-def _send_stretches(parts: int, length: int):
+def _send_stretches(tasks: int, length: int):
     def send(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         columns = ["task", "part", "heads", "bytes", "spans"]
         if not len(frame) or not len(answers):
@@ -252,7 +256,7 @@ def _send_stretches(parts: int, length: int):
         first: dict[bytes, int] = {}
         heads, pieces, cells, spans = [], [], [], []
         for text, start, passages, gram in stretches(texts, length):
-            cell = _cells(gram, parts)
+            cell = _cells(gram, tasks)
             wanted = shared[np.minimum(np.searchsorted(shared, cell), len(shared) - 1)] == cell
             for t, s, n, c in zip(*(x[wanted].tolist() for x in (text, start, passages, cell))):
                 stop = s + n + length - 1
@@ -330,7 +334,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     count as empty. Documents without an id come last and are not compared with
     each other; neither are rows with the same id. ``length`` is at least 16.
     """
-    parts = parts_for(documents)
+    parts = parts_for(documents, PART_BYTES)
+    tasks = TASKS_PER_PART * parts
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), text.alias("text"),
                             F.xxhash64(text).alias("text_key"))
@@ -343,10 +348,10 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     schema = "doc BIGINT, text STRING, text_key BIGINT, rows BIGINT, part BIGINT"
     texts = (rows.withColumns({"rows": F.lit(1).cast("long"), "part": F.pmod("text_key", F.lit(parts))})
              .mapInPandas(once_a_batch, schema).repartition("part"))
-    grams = texts.groupBy("part").applyInPandas(_report_grams(parts, length), "task BIGINT, part BIGINT, once BINARY, several BINARY")
+    grams = texts.groupBy("part").applyInPandas(_report_grams(tasks, length), "task BIGINT, part BIGINT, once BINARY, several BINARY")
     shared = grams.groupBy("task").applyInPandas(_find_shared, "part BIGINT, task BIGINT, grams BINARY")
     sent = texts.groupBy("part").cogroup(shared.groupBy("part")).applyInPandas(
-        _send_stretches(parts, length), "task BIGINT, part BIGINT, heads BINARY, bytes BINARY, spans BINARY")
+        _send_stretches(tasks, length), "task BIGINT, part BIGINT, heads BINARY, bytes BINARY, spans BINARY")
     repeats = sent.groupBy("task").applyInPandas(_find_repeats(length), "part BIGINT, spans BINARY")
     firsts = texts.groupBy("part").cogroup(repeats.groupBy("part")).applyInPandas(
         _cut_out, "doc BIGINT, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept BINARY")
