@@ -16,14 +16,19 @@ def whole_epoch_seconds(ts: Column) -> Column:
     return F.unix_seconds(ts)
 
 
+def in_calendar(epoch_s: Column) -> Column:
+    """Epoch seconds within the years 1 to 9999; null for times that no calendar date can show."""
+    return F.when(epoch_s.between(-62135596800, 253402300799), epoch_s)
+
+
 def utc_date(epoch_s: Column) -> Column:
-    """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(epoch_s / F.lit(86400)).cast("int"))
+    """UTC calendar date of epoch seconds, null outside the years 1 to 9999."""
+    return F.date_from_unix_date(F.floor(in_calendar(epoch_s) / F.lit(86400)).cast("int"))
 
 
 def floor_to(epoch_s: Column, seconds: int) -> Column:
     """Start of the aligned bucket of ``seconds`` holding epoch seconds, as a timestamp."""
-    return F.timestamp_seconds(F.floor(epoch_s / F.lit(seconds)) * F.lit(seconds))
+    return F.timestamp_seconds(F.floor(in_calendar(epoch_s) / F.lit(seconds)) * F.lit(seconds))
 
 
 def utc_hour_start(epoch_s: Column) -> Column:
@@ -32,7 +37,7 @@ def utc_hour_start(epoch_s: Column) -> Column:
 
 def local_date(epoch_s: Column, tz: Column) -> Column:
     """Calendar date of epoch seconds in the named time zone (session time zone UTC)."""
-    return F.to_date(F.from_utc_timestamp(F.timestamp_seconds(epoch_s), tz))
+    return F.to_date(F.from_utc_timestamp(F.timestamp_seconds(in_calendar(epoch_s)), tz))
 
 
 def local_midnight(date: Column, tz: Column) -> Column:

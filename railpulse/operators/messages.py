@@ -3,9 +3,8 @@
 A message payload is one of: a bare JSON array of entities (what the producer
 sends), an envelope ``{"content": [...]}``, a heartbeat
 ``{"Updates": ..., "Time": ...}`` sent when the feed had no vehicles, or text
-that cannot be read. The payload is parsed once into a Spark VARIANT; every
-field is then read from the variant inside the JVM, so no row passes through
-Python.
+that cannot be read. The payload is parsed once with the entity schema inside
+the JVM, so no row passes through Python.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ TOPIC_COLUMNS = ["msg_offset", "topic", "kafka_partition", "feed_id", "received_
 
 # JSON white space: space, tab, line feed, carriage return.
 _JSON_SPACE = " \\t\\n\\r"
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _HEARTBEAT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 
 # One entity as the topic carries it. Leaves are read as text and cast
@@ -65,11 +65,13 @@ def with_structure(messages: DataFrame) -> DataFrame:
     df = df.withColumn("_first", first)
     df = df.withColumn(
         "_arr",
-        F.when(F.col("_first") == "[", F.from_json("_text", ENTITY_ARRAY_SCHEMA))
-        .when(F.col("_first") == "{", F.from_json("_text", ENVELOPE_SCHEMA)["content"]))
+        F.when(F.col("_first") == "[", _only_value(ENTITY_ARRAY_SCHEMA))
+        .when(F.col("_first") == "{", _only_value(ENVELOPE_SCHEMA)["content"]))
     keys = F.expr("json_object_keys(_text)")
-    content_text = F.expr("get_json_object(_text, '$.content')")
-    valid_json = F.expr("try_parse_json(_text)").isNotNull()
+    content_is_array = F.expr(
+        "schema_of_variant(try_variant_get(try_parse_json(_text), '$.content', 'variant')) LIKE 'ARRAY%'")
+    valid_json = F.expr("try_variant_get(try_parse_json(concat('[', _text, ']')), '$[1]', 'variant') IS NULL "
+                        "AND try_parse_json(concat('[', _text, ']')) IS NOT NULL")
     form = (
         F.when(F.col("payload").isNull(), None)
         .when((F.col("_first") == "[") & F.col("_arr").isNotNull(), F.lit("array"))
@@ -78,9 +80,9 @@ def with_structure(messages: DataFrame) -> DataFrame:
               .otherwise(F.lit("array_bad_element")))
         .when((F.col("_first") == "{") & F.col("_arr").isNotNull(), F.lit("envelope"))
         .when(F.col("_first") == "{",
-              F.when(keys.isNull(), F.lit("invalid_json"))
+              F.when(keys.isNull() | ~valid_json, F.lit("invalid_json"))
               .when(F.array_contains(keys, "content"),
-                    F.when(F.ltrim(content_text).startswith("["), F.lit("envelope_bad_element"))
+                    F.when(content_is_array, F.lit("envelope_bad_element"))
                     .otherwise(F.lit("unknown_shape")))
               .when(F.array_contains(keys, "Updates") & F.array_contains(keys, "Time"), F.lit("heartbeat"))
               .otherwise(F.lit("unknown_shape")))
@@ -112,6 +114,15 @@ def with_structure(messages: DataFrame) -> DataFrame:
     return _parse_once(df.drop("_first", "_arr", "_form"), STRUCTURE_COLUMNS)
 
 
+def _only_value(schema: str) -> Column:
+    """The value of ``_text``, null unless the text is one JSON value and nothing else.
+
+    Inside an added pair of brackets, text after the value is an error or a second element.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), "_text", F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(wrapped) == 1, wrapped[0])
+
+
 STRUCTURE_COLUMNS = ["_text", "reason", "kind", "shape", "_elements", "entities", "heartbeat_time"]
 
 
@@ -162,13 +173,13 @@ def normalize_messages(messages: DataFrame) -> DataFrame:
 
 
 def _finite_double(text: Column) -> Column:
-    v = text.try_cast("double")
+    v = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
 def _digits_bigint(text: Column) -> Column:
-    """A bigint from an integer or a string of digits; anything else is null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    """A bigint from an integer, also as text; anything else is null."""
+    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
 def _entities(df: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -98,7 +98,7 @@ def _double(name: str) -> Column:
 
 def _date(name: str) -> Column:
     v = field(name)
-    return F.when(v.rlike(r"^[0-9]{8}$"), F.to_date(v, "yyyyMMdd"))
+    return F.when(v.rlike(r"^[0-9]{8}$"), F.to_date(F.try_to_timestamp(v, F.lit("yyyyMMdd"))))
 
 
 def _flag(name: str) -> Column:

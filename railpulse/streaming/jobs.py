@@ -25,6 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railpulse.functions.time import utc_date
 from railpulse.operators import messages as msg
 from railpulse.operators import positions as pos
 from railpulse.operators import routes as rt
@@ -151,13 +152,17 @@ def live_batch_latest(reports: DataFrame, keep: list[str] | None = None) -> Data
     return _with_source_key(best.select("train_id", *[F.col("_r")[c].alias(c) for c in cols]))
 
 
-def new_history_rows(reports: DataFrame, history: str) -> DataFrame:
-    """First-arrived reports of the batch whose (train_id, timestamp) the history lacks.
+def first_reports(batch: DataFrame) -> DataFrame:
+    """First-arrived reports of one micro-batch, computed once."""
+    return pos.history_reports(batch_reports(batch)).checkpoint(eager=True)
+
+
+def new_history_rows(first: DataFrame, history: str) -> DataFrame:
+    """Rows of :func:`first_reports` whose (train_id, timestamp) the history lacks.
 
     Only the history partitions of the batch's report dates are read.
     """
-    spark = reports.sparkSession
-    first = pos.history_reports(reports).checkpoint(eager=True)
+    spark = first.sparkSession
     if not keyed.exists(spark, history):
         return first
     dates = [r[0] for r in first.select("report_date").distinct().collect()]
@@ -231,8 +236,7 @@ def offset_committer(offsets_table: str, group_id: str):
 
 def history_step(history: str):
     def step(batch: DataFrame, epoch_id: int) -> None:
-        rows = new_history_rows(batch_reports(batch), history)
-        append_history(rows, history, pos.HISTORY_COLUMNS)
+        append_history(new_history_rows(first_reports(batch), history), history, pos.HISTORY_COLUMNS)
     return step
 
 
@@ -266,10 +270,12 @@ def line_activity_step(history: str, activity: str, routes: DataFrame, trips: Da
     """
     def step(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = new_history_rows(batch_reports(batch), history)
-        rows = rt.with_routes(rows, routes, trips, agency)
-        rows = append_history(rows, history, ENRICHED_HISTORY_COLUMNS)
-        days = [r[0] for r in rows.select("report_date").distinct().collect()]
+        first = first_reports(batch)
+        rows = rt.with_routes(new_history_rows(first, history), routes, trips, agency)
+        append_history(rows, history, ENRICHED_HISTORY_COLUMNS)
+        # All days of the batch, not only those of rows just appended: when a batch is
+        # replayed after a failed write, its rows are in the history already.
+        days = [r[0] for r in first.select("report_date").distinct().collect()]
         if not days:
             return
         day_rows = keyed.read(spark, history).where(F.col("report_date").isin(days))
@@ -336,6 +342,8 @@ def read_live_board(spark: SparkSession, table: str, as_of: DataFrame, max_age_s
 # ---------------------------------------------------------------- sessions
 
 SESSION_BUCKETS = 64
+SESSION_DDL = ("train_id string, session_start bigint, session_end bigint, reports bigint, "
+               "trip_ids array<string>, bucket int")
 
 
 def merge_sessions(old: DataFrame, points: DataFrame, gap_s: int) -> DataFrame:
@@ -364,24 +372,38 @@ def merge_sessions(old: DataFrame, points: DataFrame, gap_s: int) -> DataFrame:
 
 
 def sessions_step(history: str, sessions: str, gap_s: int = 1800, buckets: int = SESSION_BUCKETS):
+    """Rebuild, from the history, the sessions that a batch's reports belong to.
+
+    A stored session is rebuilt when a report of the batch lies in it or within
+    ``gap_s`` of it. Since nothing is added to stored counts, a batch replayed
+    after a failed write gives the same sessions.
+    """
     def step(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = new_history_rows(batch_reports(batch), history)
-        rows = append_history(rows, history, ["train_id", "timestamp", "trip_id", "report_date"])
-        rows = rows.withColumn(keyed.BUCKET, keyed.bucket_of(F.col("train_id"), buckets))
-        touched = [r[0] for r in rows.select(keyed.BUCKET).distinct().collect()]
+        first = first_reports(batch)
+        append_history(new_history_rows(first, history), history, ["train_id", "timestamp", "trip_id", "report_date"])
+        seen = first.select(F.col("train_id").alias("seen_train"), F.col("timestamp").alias("seen"), "report_date")
+        touched = [r[0] for r in seen.select(keyed.bucket_of(F.col("seen_train"), buckets)).distinct().collect()]
         if not touched:
             return
+        old = spark.createDataFrame([], SESSION_DDL)
         if keyed.exists(spark, sessions):
-            old = keyed.read(spark, sessions).where(F.col(keyed.BUCKET).isin(touched))
-        else:
-            old = spark.createDataFrame([], "train_id string, session_start bigint, session_end bigint, "
-                                            "reports bigint, trip_ids array<string>, bucket int")
-        trains = rows.select("train_id").distinct()
-        keep = old.join(trains, "train_id", "left_anti")
-        merged = merge_sessions(old.join(trains, "train_id", "left_semi"), rows, gap_s)
-        merged = merged.withColumn(keyed.BUCKET, keyed.bucket_of(F.col("train_id"), buckets))
-        keyed.overwrite_partitions(keep.unionByName(merged), sessions, keyed.BUCKET)
+            old = keyed.read(spark, sessions, SESSION_DDL).where(F.col(keyed.BUCKET).isin(touched))
+        close = ((F.col("train_id") == F.col("seen_train")) & (F.col("seen") >= F.col("session_start") - gap_s)
+                 & (F.col("seen") <= F.col("session_end") + gap_s))
+        reopened = old.join(seen, close, "left_semi").checkpoint(eager=True)
+        spans = reopened.select(F.col("train_id").alias("of"), F.col("session_start").alias("low"),
+                                F.col("session_end").alias("high"))
+        spans = spans.union(seen.select("seen_train", "seen", "seen"))
+        days = spans.select(F.explode(F.sequence(utc_date(F.col("low")), utc_date(F.col("high")))).alias("day"))
+        days = [r[0] for r in days.distinct().collect()]
+        points = keyed.read(spark, history).where(F.col("report_date").isin(days) | F.col("report_date").isNull()).join(
+            spans, (F.col("train_id") == F.col("of")) & F.col("timestamp").between(F.col("low"), F.col("high")), "left_semi")
+        rebuilt = merge_sessions(old.limit(0), points, gap_s)
+        keep = old.join(reopened, ["train_id", "session_start"], "left_anti")
+        keyed.overwrite_partitions(
+            keep.unionByName(rebuilt.withColumn(keyed.BUCKET, keyed.bucket_of(F.col("train_id"), buckets))),
+            sessions, keyed.BUCKET)
     return step
 
 

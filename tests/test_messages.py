@@ -156,3 +156,14 @@ def test_feed_gaps(spark):
     df = messages(spark, ["[]", "[]", None, "[]"], seconds_apart=400)
     gaps = msg.feed_gaps(df.where(F.col("msg_offset") != 2)).collect()
     assert [(g.before_offset, g.after_offset, g.gap_s) for g in gaps] == [(1, 3, 800.0)]
+
+
+def test_text_must_be_one_json_value_and_numbers_plain(spark):
+    # Deliberately broken payloads, made up for the test.
+    good = entity("T1", "1.5d", 2.5, ts=-5, ts_as_number=True)
+    texts = ['[{"id": "a"}] xyz', "[{'id': 'a'}]", '{"content": "[x"}', '[{"id": "a"}] [1]', '{"content": []} x', [good]]
+    df = messages(spark, texts)
+    got = {r.msg_offset: r.reason for r in msg.malformed_messages(df).collect()}
+    assert got == {1: "invalid_json", 2: "invalid_json", 3: "unknown_shape", 4: "invalid_json", 5: "invalid_json"}
+    row = msg.parse_vehicles(df).first()
+    assert (row.latitude, row.longitude, row.timestamp) == (None, 2.5, -5)

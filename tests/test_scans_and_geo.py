@@ -104,3 +104,19 @@ def test_coupled_consists_match_union_find(spark):
         comps.setdefault(find(node), set()).add(node)
     want = {(next(iter(c))[0], tuple(sorted(n[1] for n in c))) for c in comps.values() if len(c) >= 2}
     assert got == want
+
+
+def test_a_long_chain_of_trains_is_one_consist(spark):
+    rows = [("1", "20250303", f"trip{i}", f"T{i + k:03d}", i) for i in range(499) for k in (0, 1)]
+    df = spark.createDataFrame(rows, "feed_id string, start_date string, trip_id string, train_id string, timestamp bigint")
+    assert [(r.component_id, r.size) for r in trips.coupled_consists(df).collect()] == [("T000", 500)]
+
+
+def test_far_off_values_do_not_fail_history_queries(spark):
+    from railpulse.functions.time import utc_date
+    from railpulse.operators.stations import position_grid_density
+
+    df = spark.createDataFrame([("T1", 10**17, 1e11, 1.0), ("T2", 1_741_000_000, 1e35, 1.0)],
+                               "train_id string, timestamp bigint, latitude double, longitude double")
+    assert [r[0] is None for r in df.select(utc_date(df.timestamp)).collect()] == [True, False]
+    assert sum(r.reports for r in position_grid_density(df).collect()) == 2
