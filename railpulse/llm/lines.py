@@ -10,6 +10,8 @@ those that meet another are read again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,14 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.llm.simhash import index_groups
-from railpulse.llm.text import WORD, cut, join_facts, parts_for
+from railpulse.llm.text import cut, join_facts, parts_for
 
 EDITS = 2
 # Shorter lines are common phrases and stay.
 LEAST_CHARS = 30
-# A document that would lose more than this share of its words is a copy as a whole. It is
+# A document that would lose more than this share of its characters is a copy as a whole. It is
 # left complete for a stage that compares documents.
 MOST_REMOVED = 0.5
+# Characters whose counts are taken at once; a longer line is counted by itself.
+SKETCH_CHARS = 1 << 20
 
 _ENTRY = np.dtype([("key", "<u4"), ("line", "<i8"), ("sketch", "<u8")])
 
@@ -41,14 +45,15 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
     return out
 
 
-def index_keys(line: str, edits: int) -> list[int]:
-    """Hashes of a line's segments, each with the line's length and the segment's number."""
-    return [xxhash.xxh64_intdigest(line[p:p + n], len(line) * (edits + 1) + i)
-            for i, (p, n) in enumerate(segments(len(line), edits))]
+@lru_cache(maxsize=4096)
+def _index_places(length: int, edits: int) -> list[tuple[int, int, int]]:
+    """Start, end and hash seed of the segments under which a line of this length is stored."""
+    return [(p, p + n, length * (edits + 1) + i) for i, (p, n) in enumerate(segments(length, edits))]
 
 
-def probe_keys(line: str, edits: int) -> list[int]:
-    """Hashes under which a line finds every line that is at most ``edits`` shorter and within ``edits``.
+@lru_cache(maxsize=4096)
+def _probe_places(length: int, edits: int) -> list[tuple[int, int, int]]:
+    """Start, end and hash seed of the substrings that a line of this length looks up.
 
     With i edits to the left of a segment it moves by at most i, and what is
     left over bounds how far it lies from the end; the first segment that
@@ -56,19 +61,39 @@ def probe_keys(line: str, edits: int) -> list[int]:
     """
     out = []
     for shorter in range(edits + 1):
-        length = len(line) - shorter
-        for i, (p, n) in enumerate(segments(length, edits)):
+        other = length - shorter
+        for i, (p, n) in enumerate(segments(other, edits)):
             low = max(0, p - i, p + shorter - (edits - i))
-            high = min(len(line) - n, p + i, p + shorter + (edits - i))
-            out += [xxhash.xxh64_intdigest(line[s:s + n], length * (edits + 1) + i) for s in range(low, high + 1)]
+            high = min(length - n, p + i, p + shorter + (edits - i))
+            out += [(s, s + n, other * (edits + 1) + i) for s in range(low, high + 1)]
     return out
 
 
-def sketch(line: str) -> int:
-    """64 parities of character counts; an edit changes at most two."""
-    codes = np.frombuffer(line.encode("utf-32-le", "replace"), dtype="<u4")
-    odd = np.bincount(codes * np.uint32(2654435761) >> np.uint32(26), minlength=64) & 1
-    return int(np.packbits(odd.astype(np.uint8)).view("<u8")[0])
+def index_keys(line: str, edits: int) -> list[int]:
+    """Hashes of a line's segments, each with the line's length and the segment's number."""
+    hash_of = xxhash.xxh64_intdigest
+    return [hash_of(line[start:end], seed) for start, end, seed in _index_places(len(line), edits)]
+
+
+def probe_keys(line: str, edits: int) -> list[int]:
+    """Hashes under which a line finds every line that is at most ``edits`` shorter and within ``edits``."""
+    hash_of = xxhash.xxh64_intdigest
+    return [hash_of(line[start:end], seed) for start, end, seed in _probe_places(len(line), edits)]
+
+
+def sketches(lines: list[str]) -> np.ndarray:
+    """For each line 64 parities of character counts; an edit changes at most two."""
+    out, start = [np.empty(0, dtype=np.uint64)], 0
+    ends = np.cumsum([len(line) for line in lines], dtype=np.int64)
+    while start < len(lines):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + SKETCH_CHARS, side="right")))
+        codes = np.frombuffer("".join(lines[start:stop]).encode("utf-32-le", "replace"), dtype="<u4")
+        cell = np.repeat(np.arange(stop - start) * 64, np.diff(ends[start:stop], prepend=done))
+        odd = np.bincount(cell + (codes * np.uint32(2654435761) >> np.uint32(26)), minlength=64 * (stop - start)) & 1
+        out.append(np.packbits(odd.astype(np.uint8)).view("<u8"))
+        start = stop
+    return np.concatenate(out)
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -106,21 +131,19 @@ def _near_lines(documents: DataFrame, edits: int, least_chars: int) -> DataFrame
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lines = {line for text in batch["text"] if text for line in text.split("\n") if len(line) >= least_chars}
+            lines = list({line for text in batch["text"] if text for line in text.split("\n") if len(line) >= least_chars})
+            if not lines:
+                continue
+            names = np.array([xxhash.xxh64_intdigest(line, 42) for line in lines], dtype=np.uint64).view(np.int64)
+            marks = sketches(lines)
             for role, keys_of in ((0, index_keys), (1, probe_keys)):
-                keys, counts, heads = [], [], []
-                for line in lines:
-                    own = keys_of(line, edits)
-                    keys += own
-                    counts.append(len(own))
-                    heads.append((xxhash.xxh64_intdigest(line, 42), sketch(line)))
-                if not keys:
-                    continue
-                keys, heads = np.array(keys, dtype=np.uint64), np.array(heads, dtype=np.uint64)
+                own = [keys_of(line, edits) for line in lines]
+                counts = [len(k) for k in own]
+                keys = np.fromiter(chain.from_iterable(own), dtype=np.uint64, count=sum(counts))
                 entries = np.empty(len(keys), dtype=_ENTRY)
                 entries["key"] = keys & np.uint64(0xFFFFFFFF)
-                entries["line"] = np.repeat(heads[:, 0].view(np.int64), counts)
-                entries["sketch"] = np.repeat(heads[:, 1], counts)
+                entries["line"] = np.repeat(names, counts)
+                entries["sketch"] = np.repeat(marks, counts)
                 bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
                 found, starts = np.unique(bucket[order], return_index=True)
@@ -155,30 +178,34 @@ def _near_lines(documents: DataFrame, edits: int, least_chars: int) -> DataFrame
 
 def _judge(documents: DataFrame, edits: int, least_chars: int) -> DataFrame:
     """Each document's repeated lines, by id and text hash."""
-    words = lambda line: F.regexp_count(line, F.lit(WORD))
+    text = F.coalesce("text", F.lit(""))
     listed = cut(documents.select(
-        "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), F.monotonically_increasing_id().alias("row"),
-        F.transform(
-            F.split(F.coalesce("text", F.lit("")), "\n"),
-            lambda x, i: F.struct(i.alias("at"), F.when(F.char_length(x) >= least_chars, F.xxhash64(x)).alias("id"),
-                                  words(x).alias("words"))).alias("lines")))
-    each = (listed.select("row", "doc_id", F.inline("lines")).where("id is not null")
-            .withColumn("place", F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), "row", "at")))
+        "doc_id", F.xxhash64(text).alias("text_key"), F.monotonically_increasing_id().alias("row"),
+        F.char_length(text).alias("chars"), F.split(text, "\n").alias("all"))
+        .select("doc_id", "text_key", "row", "chars", F.size("all").cast("long").alias("n_lines"), F.filter(
+            F.transform("all", lambda x, i: F.when(F.char_length(x) >= least_chars, F.struct(
+                i.alias("at"), F.xxhash64(x).alias("id"), F.char_length(x).alias("length")))),
+            lambda x: x.isNotNull()).alias("lines")))
+    doc = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc")
+    each = (listed.select(doc, "row", F.inline("lines"))
+            .select("id", "length", F.struct("doc", "row", "at").alias("place")))
     first = each.groupBy("id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     near = cut(_near_lines(documents, edits, least_chars))
     near = near.union(near.select("b", "a"))
     earliest = (near.join(first.select(F.col("id").alias("b"), F.col("first").alias("other")), "b")
                 .groupBy(F.col("a").alias("id")).agg(F.min("other").alias("other"), F.count(F.lit(1)).alias("links")))
-    repeated = (first.join(earliest, "id", "left").where("n > 1 or links > 0")
-                .select("id", F.least("first", "other").alias("first"), F.coalesce("links", F.lit(0)).alias("links")))
-    hits = each.join(repeated, "id")
+    # Written first, and joined on the inverted id: rows dealt by ``id`` before would keep Spark from
+    # dividing the rows of a line that very many documents hold.
+    repeated = cut(first.join(earliest, "id", "left").where("n > 1 or links > 0")
+                   .select(F.bitwise_not("id").alias("inverted"), F.least("first", "other").alias("first"),
+                           F.coalesce("links", F.lit(0)).alias("links")))
+    hits = each.join(repeated, F.bitwise_not("id") == F.col("inverted"))
     later = F.col("place") > F.col("first")
-    per_row = hits.groupBy("row").agg(
+    per_row = hits.groupBy("place.row").agg(
         F.sum("links").alias("n_links"), F.min(F.when(later, F.col("first.doc"))).alias("first_doc"),
-        F.collect_list(F.when(later, F.col("at"))).alias("repeats"), F.sum(F.when(later, F.col("words"))).alias("lost"))
+        F.collect_list(F.when(later, F.col("place.at"))).alias("repeats"), F.sum(F.when(later, F.col("length"))).alias("lost"))
     df = listed.join(per_row, "row", "left")
-    total = F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"])
-    whole = F.coalesce(F.col("lost") > MOST_REMOVED * total, F.lit(False))
+    whole = F.coalesce(F.col("lost") > MOST_REMOVED * F.col("chars"), F.lit(False))
     repeats = F.coalesce("repeats", F.array().cast("array<int>"))
     return df.withColumn("repeats", repeats).withColumn(
         "removed", F.when(whole, F.array().cast("array<int>")).otherwise(F.col("repeats")))
@@ -197,7 +224,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, least_chars: int =
     """
     df = _judge(documents, edits, least_chars)
     return df.select("doc_id", F.least("doc_id", "first_doc").alias("class_id"),
-                     F.coalesce("n_links", F.lit(0)).alias("n_links"), F.size("lines").cast("long").alias("n_lines"),
+                     F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_lines",
                      F.size("repeats").cast("long").alias("n_repeats"), F.size("removed").cast("long").alias("n_removed"))
 
 
