@@ -109,20 +109,21 @@ class Vocabulary:
 
 
 class PrefixTable:
-    """The last token of every prefix of a byte string."""
+    """The last token of every prefix of a byte string, worked out when first needed.
+
+    Reading the encoding needs only prefixes at which some candidate token begins.
+    """
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
         self.vocabulary = vocabulary
         self.data = b""
-        self.last: list[int] = []
+        self.last: list[int | None] = []
         self.append(data)
 
     def append(self, data: bytes) -> None:
         """Add bytes at the end; what is stored for earlier prefixes stays right."""
-        start = len(self.data)
         self.data += data
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self.last += [None] * len(data)
 
     def replace(self, start: int, stop: int, data: bytes) -> int:
         """Replace bytes ``start`` to ``stop``; returns how many prefixes were computed again.
@@ -130,35 +131,50 @@ class PrefixTable:
         A prefix depends on those at most one token length before it. Once that
         many in a row come out as they were, all later ones hold too.
         """
+        for end in range(1, len(self.data) + 1):
+            self._last_token(end)
         kept = self.last[stop:]
         self.data = self.data[:start] + data + self.data[stop:]
         del self.last[start:]
         edited_to, same, longest = start + len(data), 0, self.vocabulary.longest
         for end in range(start + 1, len(self.data) + 1):
+            self.last.append(None)
             token = self._last_token(end)
-            self.last.append(token)
             same = same + 1 if end > edited_to and kept[end - edited_to - 1] == token else 0
             if same >= longest:
                 self.last.extend(kept[end - edited_to:])
                 return end - start
         return len(self.data) - start
 
-    def _last_token(self, end: int) -> int:
+    def _last_token(self, wanted: int) -> int:
+        """Last token of the prefix of ``wanted`` bytes: the longest that may follow the prefix before it."""
         data, last, built = self.data, self.last, self.vocabulary.built
         holds, longest = self.vocabulary.neighbours, self.vocabulary.longest
-        for begin in range(end - longest if end > longest else 0, end):
-            piece = data[begin:end]
-            if piece in built:
-                token = built[piece]
-                if begin == 0 or holds[last[begin - 1], token]:
-                    return token
-        raise ValueError(f"no token ends at byte {end}: the vocabulary lacks single bytes")
+        # Prefixes to work out, the shortest on top, each with the place where its search goes on.
+        waiting = [(wanted, max(0, wanted - longest))] if last[wanted - 1] is None else []
+        while waiting:
+            end, begin = waiting.pop()
+            while begin < end:
+                piece = data[begin:end]
+                if piece in built:
+                    token = built[piece]
+                    before = last[begin - 1] if begin else None
+                    if begin and before is None:
+                        waiting += [(end, begin), (begin, max(0, begin - longest))]
+                        break
+                    if begin == 0 or holds[before, token]:
+                        last[end - 1] = token
+                        break
+                begin += 1
+            else:
+                raise ValueError(f"no token ends at byte {end}: the vocabulary lacks single bytes")
+        return last[wanted - 1]
 
     def ids(self) -> list[int]:
         """The encoding of the whole string."""
         out, end = [], len(self.data)
         while end:
-            out.append(self.last[end - 1])
+            out.append(self._last_token(end) if self.last[end - 1] is None else self.last[end - 1])
             end -= len(self.vocabulary.tokens[out[-1]])
         return out[::-1]
 
@@ -180,9 +196,10 @@ class Encoder:
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
         # A run of letters, with or without its space, is one match of the pattern.
-        letters = word[1:].isalpha() and (word[0] == " " or word[0].isalpha())
+        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+            return self.encode_match(word)
         ids: list[int] = []
-        for match in (word,) if letters else self.matches(word):
+        for match in self.matches(word):
             known = self.pieces.get(match)
             if known is None:
                 known = self.encode_match(match)
