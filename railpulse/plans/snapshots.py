@@ -35,7 +35,7 @@ def history_backfill_from_snapshots(spark: SparkSession, root: str) -> DataFrame
     """Writes the backfilled history partitioned by report date and returns it as written."""
     hist = snap.history_from_snapshots(snap.decode_snapshots(_decoded(spark, root)))
     dest = work_dir(spark, "history-backfill")
-    hist.repartition("report_date").write.mode("overwrite").partitionBy("report_date").parquet(dest)
+    hist.repartition("report_date", "train_id").write.mode("overwrite").partitionBy("report_date").parquet(dest)
     return spark.read.parquet(dest).select("train_id", "timestamp", "latitude", "longitude", "bearing",
                                            "trip_id", "start_time", "report_date")
 

@@ -174,7 +174,7 @@ def new_history_rows(first: DataFrame, history: str) -> DataFrame:
 
 def append_history(rows: DataFrame, history: str, cols: list[str]) -> DataFrame:
     rows = rows.select(*cols).checkpoint(eager=True)
-    keyed.append(rows, history, "report_date")
+    keyed.append(rows, history, "report_date", "train_id")
     return rows
 
 

@@ -42,5 +42,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
 
 
-def append(df: DataFrame, path: str, partition_col: str) -> None:
-    df.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+def append(df: DataFrame, path: str, partition_col: str, key: str) -> None:
+    """Add rows; those of one partition are written by several tasks, dealt by ``key``."""
+    df.repartition(partition_col, key).write.mode("append").partitionBy(partition_col).parquet(path)
