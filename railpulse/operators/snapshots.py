@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import LongType, StructField, StructType
 
 from railpulse.functions.time import utc_date
 from railpulse.sources import gtfs_realtime as rt
@@ -11,14 +13,18 @@ from railpulse.sources import gtfs_realtime as rt
 DECODED_COLUMNS = ["snapshot_id", "entity_idx", "feed_id", "fetched_at", "record_id", "train_id", "trip_id",
                    "route_id", "start_time", "start_date", "latitude", "longitude", "bearing", "timestamp",
                    "header_timestamp"]
+WHOLE_FEED_COLUMNS = ["snapshot_id", "feed_id", "fetched_at", "kind", "vehicles", "trip_updates", "alerts", "payload"]
 
 
-def decoded(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot with ``body_bytes`` and ``decoded`` (ok flag, header time, entities)."""
+def decoded(snapshots: DataFrame, with_json: bool = True) -> DataFrame:
+    """Each snapshot with ``body_bytes`` and ``decoded`` (ok flag, header time, entities).
+
+    Only the producer needs the entities' JSON text; others save the time to build it.
+    """
     df = snapshots.select("snapshot_id", "feed_id", "fetched_at", "status", "body")
-    schema = (f"snapshot_id bigint, feed_id string, fetched_at timestamp, status int, "
-              f"body_bytes bigint, decoded {rt.DECODED_DDL}")
-    return df.mapInArrow(rt.decode_batches, schema)
+    schema = StructType([f for f in df.schema if f.name != "body"] + [
+        StructField("body_bytes", LongType()), StructField("decoded", from_arrow_type(rt.DECODED_TYPE))])
+    return df.mapInArrow(lambda batches: rt.decode_batches(batches, with_json), schema)
 
 
 def usable(dec: DataFrame) -> DataFrame:
@@ -96,7 +102,48 @@ def produced_messages(dec: DataFrame, notice: str = rt.FEED_NOTICE) -> DataFrame
     data = F.concat(F.lit("["), F.array_join(F.transform("decoded.entities", lambda e: e["json"]), ","), F.lit("]"))
     heartbeat = F.to_json(F.struct(F.lit(notice).alias("Updates"),
                                    F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("Time")))
+    carrying = {"vehicles": lambda e: e["has_vehicle"], "trip_updates": lambda e: e["trip_update"].isNotNull(),
+                "alerts": lambda e: e["alert"].isNotNull()}
     return df.select("snapshot_id", "feed_id", "fetched_at",
+                     *[F.size(F.filter("decoded.entities", has)).alias(kind) for kind, has in carrying.items()],
                      F.when(n > 0, F.lit("data")).otherwise(F.lit("heartbeat")).alias("kind"),
                      n.alias("entities"),
                      F.when(n > 0, data).otherwise(heartbeat).alias("payload"))
+
+
+def latest_stop_predictions(dec: DataFrame) -> DataFrame:
+    """The last predicted arrival and departure of every trip at every stop.
+
+    Stops that later updates leave out keep their last prediction. A trip that its
+    last update cancels has no rows.
+    """
+    trip = ["feed_id", "trip_id", "start_date"]
+    updates = usable(dec).select("feed_id", "fetched_at", "snapshot_id", F.explode("decoded.entities").alias("e")).select(
+        "feed_id", "fetched_at", "snapshot_id", F.col("e.entity_idx").alias("entity_idx"), "e.trip_update.*")
+    updates = updates.where(F.col("trip_id").isNotNull())
+    # The outer explode keeps an update without stops: it can still cancel its trip.
+    stops = updates.select(*trip, "fetched_at", "snapshot_id", "entity_idx", "canceled",
+                           F.posexplode_outer("stops").alias("position", "stop"))
+    arrived = F.struct("fetched_at", "snapshot_id", "entity_idx", "position")
+    last = stops.groupBy(*trip, F.col("stop.stop_id").alias("stop_id")).agg(
+        F.max_by("stop", arrived).alias("stop"), F.max(F.struct(*[arrived[c] for c in (
+            "fetched_at", "snapshot_id", "entity_idx")], "canceled")).alias("seen"))
+    last = last.withColumn("final", F.max("seen").over(Window.partitionBy(*trip)))
+    return last.where(F.col("stop_id").isNotNull() & ~F.col("final.canceled")).select(
+        *trip, "stop_id", *[F.col(f"stop.{c}").alias(c) for c in (
+            "stop_sequence", "arrival_time", "arrival_delay_s", "departure_time", "departure_delay_s", "status")])
+
+
+def service_alerts(dec: DataFrame) -> DataFrame:
+    """Every alert: when it was shown, and its latest text, routes and stops."""
+    shown = usable(dec).select("feed_id", "fetched_at", "snapshot_id", F.explode("decoded.entities").alias("e"))
+    shown = shown.where(F.col("e.alert").isNotNull()).select(
+        "feed_id", F.col("e.record_id").alias("alert_id"), "fetched_at", "snapshot_id",
+        F.col("e.entity_idx").alias("entity_idx"), F.col("e.alert").alias("alert"))
+    # A snapshot may hold an alert twice but counts once.
+    once = shown.groupBy("feed_id", "alert_id", "fetched_at", "snapshot_id").agg(F.max_by("alert", "entity_idx").alias("alert"))
+    return once.groupBy("feed_id", "alert_id").agg(
+        F.min("fetched_at").alias("first_seen_at"), F.max("fetched_at").alias("last_seen_at"),
+        F.count(F.lit(1)).alias("snapshots"),
+        F.max_by("alert", F.struct("fetched_at", "snapshot_id")).alias("alert")).select(
+        "feed_id", "alert_id", "first_seen_at", "last_seen_at", "snapshots", "alert.*")

@@ -323,7 +323,58 @@ changed AS (
 SELECT p.feed_id, reports, out_of_order, trains_affected, coalesce(changed_latest, 0) AS changed_latest
 FROM per_feed p LEFT JOIN changed USING (feed_id)"""
 
+CONSUMER_LAG_SQL = """
+WITH landed AS (
+  SELECT topic, kafka_partition, msg_offset, min(received_at) AS received_at
+  FROM vehicle_messages GROUP BY ALL
+),
+starts AS (
+  SELECT g.group_id, e.topic, e.kafka_partition, c.committed_offset,
+         coalesce(c.committed_offset, e.least) AS start_offset, e.end_offset
+  FROM (SELECT DISTINCT group_id FROM consumer_offsets) g
+  CROSS JOIN (SELECT topic, kafka_partition, min(msg_offset) AS least, max(msg_offset) + 1 AS end_offset
+              FROM landed GROUP BY ALL) e
+  LEFT JOIN (SELECT DISTINCT group_id, topic, kafka_partition, committed_offset FROM consumer_offsets) c
+    USING (group_id, topic, kafka_partition)
+)
+SELECT group_id, s.topic, s.kafka_partition, committed_offset, start_offset, end_offset,
+       count(msg_offset) AS pending, min(received_at) AS oldest_pending_at
+FROM starts s LEFT JOIN landed l
+  ON l.topic = s.topic AND l.kafka_partition = s.kafka_partition AND l.msg_offset >= s.start_offset
+GROUP BY ALL
+"""
+
+LOST_MESSAGES_SQL = """
+WITH landed AS (
+  SELECT topic, kafka_partition, msg_offset, min(received_at) AS received_at
+  FROM partitioned_messages GROUP BY ALL
+),
+pairs AS (
+  SELECT *, lag(msg_offset) OVER w AS before_offset, lag(received_at) OVER w AS before_at
+  FROM landed WINDOW w AS (PARTITION BY topic, kafka_partition ORDER BY msg_offset)
+)
+SELECT topic, kafka_partition, before_offset + 1 AS first_missing, msg_offset - 1 AS last_missing,
+       msg_offset - before_offset - 1 AS missing, before_at, received_at AS after_at
+FROM pairs WHERE msg_offset > before_offset + 1
+"""
+
+MERGED_LOG_SQL = """
+WITH landed AS (
+  SELECT DISTINCT feed_id, topic, kafka_partition, msg_offset, received_at, payload FROM partitioned_messages
+),
+timed AS (
+  SELECT *, max(received_at) OVER (PARTITION BY topic, kafka_partition ORDER BY msg_offset) AS effective_at
+  FROM landed
+)
+SELECT feed_id, row_number() OVER (PARTITION BY feed_id ORDER BY effective_at, topic, kafka_partition, msg_offset) AS seq,
+       topic, kafka_partition, msg_offset, effective_at, payload
+FROM timed
+"""
+
 REFERENCE_SQL = {
+    "consumer_lag": CONSUMER_LAG_SQL,
+    "lost_messages": LOST_MESSAGES_SQL,
+    "merge_partition_logs_job": MERGED_LOG_SQL,
     "stale_trains": STALE_TRAINS_SQL,
     "implied_speed_outliers": IMPLIED_SPEED_OUTLIERS_SQL,
     "out_of_order_reports": OUT_OF_ORDER_REPORTS_SQL,

@@ -10,9 +10,14 @@ from railpulse.session import prepare, work_dir
 from railpulse.streaming import sinks
 
 
-def _decoded(spark: SparkSession, root: str) -> DataFrame:
+def _decoded(spark: SparkSession, root: str, with_json: bool = False) -> DataFrame:
     prepare(spark)
-    return snap.decoded(tables.snapshots(spark, root))
+    return snap.decoded(tables.snapshots(spark, root), with_json)
+
+
+def _decoded_mixed(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return snap.decoded(tables.read_table(spark, root, tables.MIXED_SNAPSHOTS), with_json=False)
 
 
 def decode_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +55,7 @@ def snapshot_producer_job(spark: SparkSession, root: str) -> DataFrame:
     The decoded snapshots are checkpointed once so that both outputs read one
     decode. Returns the produced messages as published.
     """
-    dec = _decoded(spark, root).checkpoint()
+    dec = _decoded(spark, root, with_json=True).checkpoint()
     out = work_dir(spark, "producer")
     snap.snapshot_rejects(dec).write.mode("overwrite").parquet(f"{out}/rejects")
     produced = snap.produced_messages(dec)
@@ -59,3 +64,11 @@ def snapshot_producer_job(spark: SparkSession, root: str) -> DataFrame:
                   f"{out}/topic")
     return spark.read.parquet(f"{out}/topic").select("snapshot_id", "feed_id", "fetched_at", "kind",
                                                      "entities", "payload")
+
+
+def latest_stop_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return snap.latest_stop_predictions(_decoded_mixed(spark, root))
+
+
+def service_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return snap.service_alerts(_decoded_mixed(spark, root))

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse import tables
-from railpulse.operators import lateness, stations, trips
+from railpulse.operators import lateness, logs, stations, trips
 from railpulse.operators import messages as msg
 from railpulse.operators import positions as pos
-from railpulse.session import checkpoint_root, prepare
+from railpulse.session import checkpoint_root, prepare, work_dir
 
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
@@ -59,8 +59,6 @@ def clean_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def malformed_messages(spark: SparkSession, root: str) -> DataFrame:
     """Writes the quarantine table under the checkpoint root and returns it as written."""
-    from railpulse.session import work_dir
-
     dest = work_dir(spark, "quarantine")
     write_malformed_messages(spark, root, dest)
     return spark.read.parquet(dest)
@@ -76,8 +74,6 @@ def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def message_log_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Writes the compacted log under the checkpoint root and returns it as written."""
-    from railpulse.session import work_dir
-
     dest = work_dir(spark, "compacted-log")
     write_message_log_compaction(spark, root, dest)
     return spark.read.parquet(dest)
@@ -172,7 +168,6 @@ def publish_messages(spark: SparkSession, root: str) -> DataFrame:
     The outbound topic is written under the checkpoint root; the returned rows
     are the records as a reader sees them.
     """
-    from railpulse.session import work_dir
     from railpulse.streaming import sinks
 
     records = msg.normalize_messages(_topic(spark, root)).select(
@@ -192,3 +187,22 @@ def write_message_log_compaction(spark: SparkSession, root: str, dest: str) -> N
 def write_malformed_messages(spark: SparkSession, root: str, dest: str) -> None:
     """Write the quarantine table of unreadable messages."""
     msg.malformed_messages(_topic(spark, root)).write.mode("overwrite").parquet(dest)
+
+
+def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return logs.consumer_lag(tables.read_table(spark, root, tables.VEHICLE_MESSAGES), tables.consumer_offsets(spark, root))
+
+
+def lost_messages(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return logs.lost_messages(tables.read_table(spark, root, tables.PARTITIONED_MESSAGES))
+
+
+def merge_partition_logs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes one replayable log per operator, in order, and returns it as written."""
+    prepare(spark)
+    log = logs.merged_log(tables.read_table(spark, root, tables.PARTITIONED_MESSAGES))
+    dest = work_dir(spark, "merged-log")
+    log.repartitionByRange("feed_id", "seq").sortWithinPartitions("feed_id", "seq").write.parquet(dest)
+    return spark.read.parquet(dest)

@@ -20,6 +20,7 @@ last committed batch, and a failed write fails the batch and the query.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +30,8 @@ from railpulse.functions.time import utc_date
 from railpulse.operators import messages as msg
 from railpulse.operators import positions as pos
 from railpulse.operators import routes as rt
-from railpulse.streaming import keyed
+from railpulse.operators import snapshots as snap
+from railpulse.streaming import keyed, sinks
 
 LIVE_BUCKETS = 64
 SOURCE_KEY = ["src_offset", "src_idx"]
@@ -69,22 +71,23 @@ def read_landed_topic(spark: SparkSession, folder: str, files_per_batch: int = 1
             .parquet(folder))
 
 
-def kafka_starting_offsets(committed: DataFrame, group_id: str) -> str:
-    """``startingOffsets`` JSON for Kafka from a committed-offsets table (one row per partition)."""
-    import json
+def kafka_starting_offsets(committed: DataFrame, group_id: str, partitions: dict[str, int]) -> str:
+    """``startingOffsets`` for Kafka: where ``group_id`` goes on in each subscribed topic.
 
-    rows = committed.where(F.col("group_id") == group_id).select(
+    ``partitions`` gives the subscribed topics and their partition counts. Kafka's
+    source wants exactly these partitions: commits for others are left out, and a
+    partition without a commit starts at its earliest message (-2).
+    """
+    rows = committed.where((F.col("group_id") == group_id) & F.col("topic").isin(*partitions)).select(
         "topic", "kafka_partition", "committed_offset").distinct().collect()
-    spec: dict = {}
-    for r in rows:
-        spec.setdefault(r["topic"], {})[str(r["kafka_partition"])] = int(r["committed_offset"])
-    return json.dumps(spec)
+    known = {(r["topic"], r["kafka_partition"]): r["committed_offset"] for r in rows}
+    return json.dumps({topic: {str(p): known.get((topic, p), -2) for p in range(count)}
+                       for topic, count in partitions.items()})
 
 
 def pending_messages(messages: DataFrame, committed: DataFrame, group_id: str) -> DataFrame:
     """Messages at or after the committed offset of their partition, or in an uncommitted partition."""
-    c = F.broadcast(committed.where(F.col("group_id") == group_id)
-                    .select("topic", "kafka_partition", "committed_offset").distinct())
+    c = committed.where(F.col("group_id") == group_id).select("topic", "kafka_partition", "committed_offset").distinct()
     j = messages.join(c, ["topic", "kafka_partition"], "left")
     return j.where(F.col("committed_offset").isNull() | (F.col("msg_offset") >= F.col("committed_offset"))) \
         .drop("committed_offset")
@@ -208,6 +211,19 @@ def start_live_positions(stream: DataFrame, table: str, checkpoint: str, stored:
     return run(stream, live_positions_step(table, buckets, on_commit), checkpoint, trigger, "live_positions")
 
 
+def start_live_positions_sink(stream: DataFrame, upsert: Callable[[DataFrame], None], checkpoint: str,
+                              trigger: dict | None = None):
+    """The live job with a table kept elsewhere, such as a database.
+
+    ``upsert`` gets each batch's last-arrived report per train, in arrival order of
+    the batches, and replaces the stored rows of these trains, for example with
+    ``sinks.upsert_jdbc``. An error fails the batch, which is tried again on restart.
+    """
+    def step(batch: DataFrame, epoch_id: int) -> None:
+        upsert(live_batch_latest(batch_reports(batch)).select(*pos.LIVE_COLUMNS))
+    return run(stream, step, checkpoint, trigger, "live_positions_sink")
+
+
 def read_live_table(spark: SparkSession, table: str) -> DataFrame:
     return keyed.read(spark, table, live_table_ddl()).select(*pos.LIVE_COLUMNS)
 
@@ -417,3 +433,30 @@ def read_sessions(spark: SparkSession, sessions: str) -> DataFrame:
     t = keyed.read(spark, sessions)
     return t.select("train_id", "session_start", "session_end", "reports",
                     F.size("trip_ids").cast("bigint").alias("trips"))
+
+
+# ---------------------------------------------------------------- producer
+
+def producer_step(topic: str, rejects: str, kafka: dict | None = None):
+    """Publish each usable response of a batch as one message; write the others to ``rejects``.
+
+    Each batch has its own folder, which a replay overwrites, so a restart neither
+    loses nor repeats a message. With ``kafka`` options, ``topic`` names a Kafka topic.
+    """
+    def step(batch: DataFrame, epoch_id: int) -> None:
+        dec = snap.decoded(batch).checkpoint(eager=True)
+        snap.snapshot_rejects(dec).write.mode("overwrite").parquet(f"{rejects}/batch={epoch_id}")
+        messages = snap.produced_messages(dec).select(
+            F.col("feed_id").alias("key"), F.col("payload").alias("value"), F.col("snapshot_id").alias("source_offset"),
+            *snap.WHOLE_FEED_COLUMNS)
+        if kafka is not None:
+            sinks.publish(messages, kafka=kafka, topic=topic)
+        else:
+            sinks.publish(messages, f"{topic}/batch={epoch_id}")
+    return step
+
+
+def start_producer(responses: DataFrame, topic: str, rejects: str, checkpoint: str, kafka: dict | None = None,
+                   trigger: dict | None = None):
+    """The producer as an endless job: archived responses in, topic messages with every entity out."""
+    return run(responses, producer_step(topic, rejects, kafka), checkpoint, trigger, "producer")

@@ -12,14 +12,15 @@ def publish(records: DataFrame, path: str | None = None, kafka: dict | None = No
 
     With ``kafka`` options the records go to a Kafka topic with ``acks=all``
     and ``source_offset`` as a record header; a failed write raises and fails
-    the job. Without them they are written as Parquet files under ``path`` in
-    the same layout, which replays and tests read back. Records are hash
-    partitioned by key, as the topic's partitioner does, and sorted by
-    ``source_offset`` inside each partition.
+    the job. A topic keeps one key's records in order only if one task sends
+    them, so they are hash partitioned by key, as the topic's partitioner does.
+    Without ``kafka`` they are written as Parquet files under ``path``, each
+    holding a range of keys and offsets in order, so that several tasks share a
+    key with many records.
     """
-    n = partitions or records.sparkSession.sparkContext.defaultParallelism
-    ordered = records.repartition(n, "key").sortWithinPartitions("key", "source_offset")
     if kafka is not None:
+        n = partitions or records.sparkSession.sparkContext.defaultParallelism
+        ordered = records.repartition(n, "key").sortWithinPartitions("key", "source_offset")
         out = ordered.select(
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
             F.array(F.struct(F.lit("source_offset").alias("key"),
@@ -29,7 +30,8 @@ def publish(records: DataFrame, path: str | None = None, kafka: dict | None = No
             w = w.option(k if k.startswith("kafka.") else f"kafka.{k}", v)
         w.option("topic", topic).save()
         return
-    ordered.write.mode("overwrite").parquet(path)
+    records.repartitionByRange("key", "source_offset").sortWithinPartitions("key", "source_offset") \
+        .write.mode("overwrite").parquet(path)
 
 
 def read_published(spark, path: str) -> DataFrame:

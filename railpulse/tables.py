@@ -13,6 +13,8 @@ FEED_SNAPSHOTS = "feed_snapshots"
 TIMETABLE_FILES = "timetable_files"
 STORED_POSITIONS = "stored_positions"
 CONSUMER_OFFSETS = "consumer_offsets"
+PARTITIONED_MESSAGES = "partitioned_messages"
+MIXED_SNAPSHOTS = "mixed_snapshots"
 
 MESSAGE_SCHEMA = ("msg_offset BIGINT, topic STRING, kafka_partition INT, feed_id STRING, "
                   "received_at TIMESTAMP, payload STRING")
@@ -32,6 +34,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str, schema: str, files_per_batch: int) -> DataFrame:
+    """A landed table as a stream of its files, oldest first.
+
+    The stream source takes folders and patterns; the pattern below also finds a
+    table that is one single file.
+    """
+    path = table_path(root, name)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a CPU-heavy scan at least one partition per core.
 

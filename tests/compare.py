@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["vehicle_messages", "feed_snapshots", "timetable_files", "stored_positions", "consumer_offsets"]
+TABLES = ["partitioned_messages", "vehicle_messages", "feed_snapshots", "timetable_files", "stored_positions", "consumer_offsets"]
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

@@ -8,6 +8,9 @@ from railpulse.plans import reference_sql, store, topic
 from tests.compare import assert_same_rows, duckdb_result
 
 QUERIES = {
+    "consumer_lag": topic.consumer_lag,
+    "lost_messages": topic.lost_messages,
+    "merge_partition_logs_job": topic.merge_partition_logs_job,
     "stale_trains": store.stale_trains,
     "implied_speed_outliers": topic.implied_speed_outliers,
     "out_of_order_reports": topic.out_of_order_reports,
