@@ -19,15 +19,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.simhash import index_groups
+from railpulse.llm.simhash import MOST_BITS, fingerprints, index_groups
 from railpulse.llm.text import cut, join_facts, parts_for
 
 EDITS = 2
 # Shorter lines are common phrases and stay.
 LEAST_CHARS = 30
-# A document that would lose more than this share of its characters is a copy as a whole. It is
-# left complete for a stage that compares documents.
+# A document that would lose more than this share of its characters may be a copy as a whole. It
+# is left complete if a stage that compares documents is sure to drop it.
 MOST_REMOVED = 0.5
+# Groups of text hashes by which texts are chosen before they are read; more texts than this only
+# make the choice coarser.
+HASH_GROUPS = 1 << 20
 # Characters whose counts are taken at once; a longer line is counted by itself.
 SKETCH_CHARS = 1 << 20
 
@@ -176,6 +179,29 @@ def _near_lines(documents: DataFrame, edits: int, least_chars: int) -> DataFrame
             .mapInPandas(verify, "a BIGINT, b BIGINT"))
 
 
+def _whole_copies(documents: DataFrame, judged: DataFrame) -> DataFrame:
+    """Ids ``row`` of mostly repeated documents that are near duplicates of an earlier, unchanged one.
+
+    Both keep their texts and so their fingerprints: whoever then keeps one
+    document of each near-duplicate class drops the later one.
+    """
+    unchanged = (judged.where(~F.col("mostly") & (F.size("repeats") == 0))
+                 .select(F.bitwise_not("row").alias("origin"), F.col("text_key").alias("origin_key")))
+    pairs = cut(judged.where("mostly").select("row", "text_key", F.explode("origins").alias("origin"))
+                .join(unchanged, "origin").select("row", "text_key", "origin_key").distinct())
+    group = lambda key: F.pmod(key, F.lit(HASH_GROUPS))
+    wanted = (pairs.where("text_key != origin_key").select(F.explode(F.array("text_key", "origin_key")).alias("key"))
+              .select(group("key").alias("group")).distinct())
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    texts = (documents.select(key.alias("doc_id"), "text", group(key).alias("group"))
+             .join(F.broadcast(wanted), "group", "left_semi"))
+    prints = cut(fingerprints(texts).distinct())
+    near = (pairs.where("text_key != origin_key")
+            .join(prints.toDF("text_key", "own"), "text_key").join(prints.toDF("origin_key", "other"), "origin_key")
+            .where(F.bit_count(F.col("own").bitwiseXOR(F.col("other"))) <= MOST_BITS))
+    return pairs.where("text_key = origin_key").select("row").union(near.select("row")).distinct()
+
+
 def _judge(documents: DataFrame, edits: int, least_chars: int) -> DataFrame:
     """Each document's repeated lines, by id and text hash."""
     text = F.coalesce("text", F.lit(""))
@@ -203,12 +229,16 @@ def _judge(documents: DataFrame, edits: int, least_chars: int) -> DataFrame:
     later = F.col("place") > F.col("first")
     per_row = hits.groupBy("place.row").agg(
         F.sum("links").alias("n_links"), F.min(F.when(later, F.col("first.doc"))).alias("first_doc"),
-        F.collect_list(F.when(later, F.col("place.at"))).alias("repeats"), F.sum(F.when(later, F.col("length"))).alias("lost"))
-    df = listed.join(per_row, "row", "left")
-    whole = F.coalesce(F.col("lost") > MOST_REMOVED * F.col("chars"), F.lit(False))
-    repeats = F.coalesce("repeats", F.array().cast("array<int>"))
-    return df.withColumn("repeats", repeats).withColumn(
-        "removed", F.when(whole, F.array().cast("array<int>")).otherwise(F.col("repeats")))
+        F.collect_list(F.when(later, F.col("place.at"))).alias("repeats"), F.sum(F.when(later, F.col("length"))).alias("lost"),
+        # Inverted for the same reason as the id above.
+        F.collect_set(F.when(later & (F.col("first.row") != F.col("place.row")), F.bitwise_not("first.row"))).alias("origins"))
+    none = F.array().cast("array<int>")
+    judged = cut(listed.drop("lines").join(per_row, "row", "left")
+                 .withColumn("repeats", F.coalesce("repeats", none))
+                 .withColumn("mostly", F.coalesce(F.col("lost") > MOST_REMOVED * F.col("chars"), F.lit(False))))
+    whole = _whole_copies(documents, judged).withColumn("whole", F.lit(True))
+    return judged.join(whole, "row", "left").withColumn(
+        "removed", F.when(F.col("whole"), none).otherwise(F.col("repeats")))
 
 
 def repeated_lines(documents: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -231,6 +261,8 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, least_chars: int =
 def remove_repeated_lines(documents: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """The documents without repeated lines; columns unchanged, every document stays.
 
+    Only near duplicates of an earlier document that itself stays unchanged keep
+    their repeated lines; ``simhash.keep_first`` drops them as a whole.
     Rows that are equal in id and text are treated like the first of them.
     """
     facts = (_judge(documents, edits, least_chars).groupBy("doc_id", "text_key")

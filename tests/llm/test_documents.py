@@ -164,6 +164,21 @@ def test_repeated_lines(spark):
     assert kept.count() == len(rows) and kept.columns == ["doc_id", "text", "source", "row", "size"]
 
 
+def test_only_copies_that_are_dropped_later_keep_repeated_lines(spark):
+    choose = random.Random(10)
+    line = lambda: " ".join("".join(choose.choices("abcdefghij", k=6)) for _ in range(8))
+    first, second, own = ([line() for _ in range(n)] for n in (40, 40, 20))
+    text = "\n".join
+    rows = [(0, text(first)), (1, text(second)), (2, text(first)), (3, text([*first[:-1], first[-1] + "."])),
+            (4, text(first[:20] + own + second[:20])), (None, text(second))]
+    out = lines.remove_repeated_lines(frame(spark, rows))
+    assert {r.doc_id: r.text for r in out.collect()} == dict(rows) | {4: text(own)}
+    assert {r.doc_id: r.n_removed for r in lines.repeated_lines(frame(spark, rows)).collect()} == {
+        0: 0, 1: 0, 2: 0, 3: 0, 4: 40, None: 0}
+    kept = simhash.keep_first(out.where("doc_id is not null"))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4]
+
+
 def test_edit_distance_within_a_band():
     choose = random.Random(9)
     for _ in range(4000):
