@@ -3,8 +3,9 @@
 Two lines within ``edits`` edits share one of ``edits + 1`` segments into which
 the shorter is cut, at nearly the same place. Every line's segments are indexed
 by its length, every line looks up its own substrings for all lengths it could
-match, and what meets is verified by edit distance. Lines travel as hashes; only
-those that meet another are read again.
+match, and what meets is verified by edit distance. Short lines may differ in
+fewer edits, the shortest in none. Lines travel as hashes; only those that meet
+another are read again.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from railpulse.llm.simhash import MOST_BITS, fingerprints, index_groups
 from railpulse.llm.text import cut, join_facts, parts_for
 
 EDITS = 2
-# Shorter lines are common phrases and stay.
+# A line may differ in one edit for each so many characters.
+CHARS_PER_EDIT = 15
+# Shorter lines are often common phrases. They are counted, but removed only from documents that
+# are mostly repeated.
 LEAST_CHARS = 30
 # A document that would lose more than this share of its characters may be a copy as a whole. It
 # is left complete if a stage that compares documents is sure to drop it.
@@ -37,6 +41,11 @@ SKETCH_CHARS = 1 << 20
 _ENTRY = np.dtype([("key", "<u4"), ("line", "<i8"), ("sketch", "<u8")])
 
 
+def allowed_edits(length: int, edits: int) -> int:
+    """How many edits two lines may differ in, of which the shorter has this length."""
+    return min(edits, length // CHARS_PER_EDIT)
+
+
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
     """Start and size of the ``edits + 1`` nearly equal segments of a line."""
     size, longer = divmod(length, edits + 1)
@@ -84,6 +93,19 @@ def probe_keys(line: str, edits: int) -> list[int]:
     return [hash_of(line[start:end], seed) for start, end, seed in _probe_places(len(line), edits)]
 
 
+def line_keys(line: str, edits: int) -> tuple[list[int], list[int]]:
+    """Hashes under which a line is stored, and the further ones that it looks up.
+
+    Two lines within the edits allowed for the shorter share a hash that at least
+    one of them is stored under.
+    """
+    own = allowed_edits(len(line), edits)
+    stored = index_keys(line, own) if own else []
+    asked = {key for e in {allowed_edits(len(line) - shorter, edits) for shorter in range(edits + 1)} if e > 0
+             for key in probe_keys(line, e)}
+    return stored, list(asked.difference(stored))
+
+
 def sketches(lines: list[str]) -> np.ndarray:
     """For each line 64 parities of character counts; an edit changes at most two."""
     out, start = [np.empty(0, dtype=np.uint64)], 0
@@ -128,19 +150,18 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(reached[-1] >> (len(a) - len(b) + edits) & 1)
 
 
-def _near_lines(documents: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """Pairs ``a, b`` of hashes of different lines that are within ``edits``."""
+def _near_lines(documents: DataFrame, edits: int) -> DataFrame:
+    """Pairs ``a, b`` of hashes of different lines that are within the edits allowed for the shorter."""
     buckets = parts_for(documents)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lines = list({line for text in batch["text"] if text for line in text.split("\n") if len(line) >= least_chars})
+            lines = list({line for text in batch["text"] if text for line in text.split("\n") if len(line) >= CHARS_PER_EDIT})
             if not lines:
                 continue
             names = np.array([xxhash.xxh64_intdigest(line, 42) for line in lines], dtype=np.uint64).view(np.int64)
             marks = sketches(lines)
-            for role, keys_of in ((0, index_keys), (1, probe_keys)):
-                own = [keys_of(line, edits) for line in lines]
+            for role, own in enumerate(zip(*[line_keys(line, edits) for line in lines])):
                 counts = [len(k) for k in own]
                 keys = np.fromiter(chain.from_iterable(own), dtype=np.uint64, count=sum(counts))
                 entries = np.empty(len(keys), dtype=_ENTRY)
@@ -159,7 +180,7 @@ def _near_lines(documents: DataFrame, edits: int, least_chars: int) -> DataFrame
         index, place = index_groups(entries["key"], entries["sketch"].copy())
         line, role, found = entries["line"][place], role[place], []
         for a, b in index.pairs(2 * edits):
-            fits = (role[a] != role[b]) & (line[a] != line[b])
+            fits = (role[a] + role[b] < 2) & (line[a] != line[b])
             a, b = line[a[fits]], line[b[fits]]
             found.append(np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0))
         pairs = np.concatenate(found) if found else np.empty((0, 2), dtype=np.int64)
@@ -167,7 +188,8 @@ def _near_lines(documents: DataFrame, edits: int, least_chars: int) -> DataFrame
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.loc[[within_edits(x, y, edits) for x, y in zip(batch["line_a"], batch["line_b"])], ["a", "b"]]
+            yield batch.loc[[within_edits(x, y, allowed_edits(min(len(x), len(y)), edits))
+                             for x, y in zip(batch["line_a"], batch["line_b"])], ["a", "b"]]
 
     pairs = cut(documents.select("text").mapInPandas(deal, "bucket BIGINT, role INT, entries BINARY")
                 .groupBy("bucket").applyInPandas(meet, "a BIGINT, b BIGINT").distinct())
@@ -185,7 +207,7 @@ def _whole_copies(documents: DataFrame, judged: DataFrame) -> DataFrame:
     Both keep their texts and so their fingerprints: whoever then keeps one
     document of each near-duplicate class drops the later one.
     """
-    unchanged = (judged.where(~F.col("mostly") & (F.size("repeats") == 0))
+    unchanged = (judged.where(~F.col("mostly") & (F.size("long") == 0))
                  .select(F.bitwise_not("row").alias("origin"), F.col("text_key").alias("origin_key")))
     pairs = cut(judged.where("mostly").select("row", "text_key", F.explode("origins").alias("origin"))
                 .join(unchanged, "origin").select("row", "text_key", "origin_key").distinct())
@@ -209,14 +231,14 @@ def _judge(documents: DataFrame, edits: int, least_chars: int) -> DataFrame:
         "doc_id", F.xxhash64(text).alias("text_key"), F.monotonically_increasing_id().alias("row"),
         F.char_length(text).alias("chars"), F.split(text, "\n").alias("all"))
         .select("doc_id", "text_key", "row", "chars", F.size("all").cast("long").alias("n_lines"), F.filter(
-            F.transform("all", lambda x, i: F.when(F.char_length(x) >= least_chars, F.struct(
+            F.transform("all", lambda x, i: F.when(x != "", F.struct(
                 i.alias("at"), F.xxhash64(x).alias("id"), F.char_length(x).alias("length")))),
             lambda x: x.isNotNull()).alias("lines")))
     doc = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc")
     each = (listed.select(doc, "row", F.inline("lines"))
             .select("id", "length", F.struct("doc", "row", "at").alias("place")))
     first = each.groupBy("id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-    near = cut(_near_lines(documents, edits, least_chars))
+    near = cut(_near_lines(documents, edits))
     near = near.union(near.select("b", "a"))
     earliest = (near.join(first.select(F.col("id").alias("b"), F.col("first").alias("other")), "b")
                 .groupBy(F.col("a").alias("id")).agg(F.min("other").alias("other"), F.count(F.lit(1)).alias("links")))
@@ -229,28 +251,32 @@ def _judge(documents: DataFrame, edits: int, least_chars: int) -> DataFrame:
     later = F.col("place") > F.col("first")
     per_row = hits.groupBy("place.row").agg(
         F.sum("links").alias("n_links"), F.min(F.when(later, F.col("first.doc"))).alias("first_doc"),
-        F.collect_list(F.when(later, F.col("place.at"))).alias("repeats"), F.sum(F.when(later, F.col("length"))).alias("lost"),
+        F.collect_list(F.when(later, F.col("place.at"))).alias("repeats"),
+        F.collect_list(F.when(later & (F.col("length") >= least_chars), F.col("place.at"))).alias("long"),
+        F.sum(F.when(later, F.col("length"))).alias("lost"),
         # Inverted for the same reason as the id above.
         F.collect_set(F.when(later & (F.col("first.row") != F.col("place.row")), F.bitwise_not("first.row"))).alias("origins"))
     none = F.array().cast("array<int>")
     judged = cut(listed.drop("lines").join(per_row, "row", "left")
-                 .withColumn("repeats", F.coalesce("repeats", none))
+                 .withColumns({c: F.coalesce(c, none) for c in ("repeats", "long")})
                  .withColumn("mostly", F.coalesce(F.col("lost") > MOST_REMOVED * F.col("chars"), F.lit(False))))
     whole = _whole_copies(documents, judged).withColumn("whole", F.lit(True))
     return judged.join(whole, "row", "left").withColumn(
-        "removed", F.when(F.col("whole"), none).otherwise(F.col("repeats")))
+        "removed", F.when(F.col("whole"), none).when(F.col("mostly"), F.col("repeats")).otherwise(F.col("long")))
 
 
 def repeated_lines(documents: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """Per document, how many of its lines repeat earlier ones, and how many are removed.
 
     Needs ``doc_id`` and ``text``. Documents come in order of ``doc_id`` (null
-    last). A line of at least ``least_chars`` characters repeats if an equal line,
-    or one within ``edits`` edits, stands before it anywhere in the corpus.
+    last). A line repeats if an equal line, or one within the edits that
+    ``allowed_edits`` gives for the shorter, stands before it anywhere in the
+    corpus. Repeats under ``least_chars`` characters are removed only from
+    documents that are mostly repeated.
     Returns ``doc_id, class_id, n_links, n_lines, n_repeats, n_removed``:
     ``class_id`` is the first document with a line that this one repeats (or its
     own id), ``n_links`` counts links from its lines to different line texts.
-    Null and empty texts have one empty line and repeat nothing.
+    Empty lines repeat nothing; null and empty texts have one.
     """
     df = _judge(documents, edits, least_chars)
     return df.select("doc_id", F.least("doc_id", "first_doc").alias("class_id"),

@@ -148,15 +148,15 @@ def test_repeated_lines(spark):
             line = line[:i] + choose.choice(["", "é", "ab"]) + line[i + choose.randint(0, 1):]
         return line
 
-    base = ["".join(choose.choices("abcdefgh ", k=choose.randint(20, 60))) for _ in range(30)]
-    rows = [(i, "\n".join(edit(choose.choice(base)) for _ in range(choose.randint(1, 4)))) for i in range(70)]
-    rows += [(80, None), (81, ""), (None, base[0])]
+    base = ["".join(choose.choices("abcdefgh ", k=choose.randint(2, 60))) for _ in range(40)]
+    rows = [(i, "\n".join(edit(choose.choice(base)) for _ in range(choose.randint(1, 4)))) for i in range(140)]
+    rows += [(180, None), (181, ""), (None, base[0])]
     seen, want = [], {}
     for i, text in rows:
         want[i] = 0
         for line in (text or "").split("\n"):
-            if len(line) >= lines.LEAST_CHARS:
-                want[i] += any(edit_distance(line, s) <= 2 for s in seen)
+            if line:
+                want[i] += any(edit_distance(line, s) <= min(2, min(len(line), len(s)) // 15) for s in seen)
                 seen.append(line)
     got = lines.repeated_lines(frame(spark, rows)).collect()
     assert {r.doc_id: r.n_repeats for r in got} == want
@@ -164,6 +164,18 @@ def test_repeated_lines(spark):
     assert kept.count() == len(rows) and kept.columns == ["doc_id", "text", "source", "row", "size"]
 
 
+def test_short_phrases_are_counted_and_stay_in_clean_documents(spark):
+    choose = random.Random(11)
+    line = lambda: "".join(choose.choices("abcdefghij ", k=70))
+    phrase = "All rights reserved."
+    rows = [(i, f"{line()}\n{phrase}\n\n{line()}") for i in range(3)] + [(3, f"{line()}\nAll rights reserved")]
+    rows += [(4, f"{rows[0][1]}\n{rows[1][1]}\nnew")]
+    counts = {r.doc_id: (r.n_repeats, r.n_links, r.n_removed) for r in lines.repeated_lines(frame(spark, rows)).collect()}
+    assert counts == {0: (0, 1, 0), 1: (1, 1, 0), 2: (1, 1, 0), 3: (1, 1, 0), 4: (6, 2, 6)}
+    kept = {r.doc_id: r.text for r in lines.remove_repeated_lines(frame(spark, rows)).collect()}
+    assert kept == dict(rows) | {4: "\n\nnew"}
+
+
 def test_only_copies_that_are_dropped_later_keep_repeated_lines(spark):
     choose = random.Random(10)
     line = lambda: " ".join("".join(choose.choices("abcdefghij", k=6)) for _ in range(8))
