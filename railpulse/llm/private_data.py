@@ -34,6 +34,10 @@ LEAST_KNOWN = 3
 TRUSTED = 0.5
 CONTEXT = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
 CONTEXT_REACH = 80
+# So many matches of four characters or more, the least any pattern takes, fill the reach.
+REACH_MATCHES = CONTEXT_REACH // 4
+# What stands between the items of a list.
+LIST_GAP = r"^[\x20\x09-\x0D,;/|&]*$"
 
 
 def _luhn(digits: Column) -> Column:
@@ -74,20 +78,36 @@ def find_matches(documents: DataFrame) -> DataFrame:
 
 
 def place_matches(matches: DataFrame) -> DataFrame:
-    """One row per valid match with its position; candidates that touch a rule's match are left out."""
+    """One row per valid match with its position; candidates that touch a rule's match are left out.
+
+    ``context`` holds the two words before a match. A match before it counts as
+    the word ``#`` and the start of the text as ``^``. Items of a list share the
+    context of the first, for which alone ``leads`` holds.
+    """
     each = matches.select("row", F.inline("found"))
     upto = Window.partitionBy("row", "kind").orderBy("i")
     end = F.sum(F.col("gap") + F.char_length("value")).over(upto)
-    each = (each.withColumn("end", end).withColumn("start", F.col("end") - F.char_length("value"))
+    earlier = F.collect_list(F.concat("before", "value")).over(upto.rowsBetween(-REACH_MATCHES, -1))
+    before = F.right(F.concat(F.array_join(earlier, ""), "before"), F.lit(CONTEXT_REACH))
+    each = (each.withColumn("end", end).withColumn("before", before).withColumn("start", F.col("end") - F.char_length("value"))
             .where(_valid(F.col("kind"), F.col("value"))))
     ruled = F.col("kind") != "other"
     ordered = Window.partitionBy("row").orderBy("start")
     before = F.max(F.when(ruled, F.col("end"))).over(ordered.rangeBetween(Window.unboundedPreceding, 0))
     after = F.min(F.when(ruled, F.col("start"))).over(ordered.rangeBetween(0, Window.unboundedFollowing))
     free = (F.coalesce("last_end", F.lit(0)) <= F.col("start")) & (F.coalesce("next_start", F.col("end")) >= F.col("end"))
-    return (each.withColumn("last_end", before).withColumn("next_start", after).where(ruled | free)
-            .select("row", "kind", "start", "end", F.lower("value").alias("value"),
-                    F.lower(F.regexp_extract("before", CONTEXT, 1)).alias("context")))
+    each = each.withColumn("last_end", before).withColumn("next_start", after).where(ruled | free)
+    sooner = ordered.rangeBetween(Window.unboundedPreceding, -1)
+    gap = F.col("start") - F.col("previous")
+    between = F.when(gap > 0, F.right("before", gap.cast("int"))).otherwise("")
+    lead = (F.when(F.col("previous").isNull() & (F.col("start") <= CONTEXT_REACH), F.concat(F.lit("^ "), "before"))
+            .when(gap <= CONTEXT_REACH, F.concat(F.lit("#"), between)).otherwise(F.col("before")))
+    listed = F.coalesce((gap <= CONTEXT_REACH) & between.rlike(LIST_GAP), F.lit(False))
+    own = F.when(~listed, F.lower(F.regexp_extract(lead, CONTEXT, 1)))
+    return (each.withColumn("previous", F.max("end").over(sooner)).withColumn("own", own)
+            .withColumn("context", F.coalesce("own", F.last("own", ignorenulls=True).over(sooner), F.lit("")))
+            .select("row", "kind", "start", "end", F.lower("value").alias("value"), "context",
+                    F.col("own").isNotNull().alias("leads")))
 
 
 def discover(spans: DataFrame) -> DataFrame:
@@ -95,14 +115,15 @@ def discover(spans: DataFrame) -> DataFrame:
 
     A context counts when at least ``LEAST_KNOWN`` different known identifiers
     follow it and they are at least ``TRUSTED`` of all that follow. What it
-    brings is of the kind that follows it most.
+    brings is of the kind that follows it most. Further items of a list are
+    found with the first, but do not count, so that a long list decides nothing.
     """
     edges = cut(spans.where("context != ''").groupBy("context", "value").agg(
-        F.min(F.when(F.col("kind") != "other", F.col("kind"))).alias("seed")))
+        F.min(F.when(F.col("kind") != "other", F.col("kind"))).alias("seed"), F.max("leads").alias("leads")))
     known = edges.where("seed is not null").groupBy("value").agg(F.min("seed").alias("kind"))
     found = edges.sparkSession.createDataFrame([], "value STRING, kind STRING")
     for _ in range(ROUNDS):
-        kinds = edges.join(known, "value", "left").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("n"))
+        kinds = edges.where("leads").join(known, "value", "left").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("n"))
         known_n = F.sum(F.when(F.col("kind").isNotNull(), F.col("n")))
         trusted = (kinds.groupBy("context")
                    .agg(known_n.alias("known_n"), F.sum("n").alias("n"),

@@ -238,6 +238,22 @@ def test_personal_data(spark):
     assert found(20, "ruled") == [] and found(20, "spans") == [("email", 18, 29)]
 
 
+def _revealed(spark, rows):
+    """The texts that are found by context, by document."""
+    texts = dict(rows)
+    return {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s not in r.ruled]
+            for r in private_data.find_private_data(frame(spark, rows)).collect()}
+
+
+def test_identifiers_in_lists_and_after_one_word(spark):
+    # Invented identifiers, none of them real.
+    many = [str(3456789 + 1111 * i) for i in range(30)]
+    rows = [(i, f"our member no. u{i}@example.org") for i in range(4)] + [(10 + i, f"Holder v{i}@example.org") for i in range(4)]
+    rows += [(20, "Member no. " + " ".join(many)), (21, "Holder 7654321 wrote"), (22, "the size 8765432 fits")]
+    got = _revealed(spark, rows)
+    assert got[20] == many and got[21] == ["7654321"] and got[22] == []
+
+
 def test_toxicity_learns_pairs(spark):
     """Neither word is toxic alone; together they are. Additive weights cannot tell."""
     choose = random.Random(12)
