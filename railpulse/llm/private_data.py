@@ -21,8 +21,13 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-# What may be an identifier without a rule: a word with at least five digits.
-CANDIDATE = r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D0-9]*+[0-9]){5}[^\x20\x09-\x0D]*+"
+# What may be an identifier without a rule: short groups with digits, joined by single spaces, also
+# pairs of digits between letters; or else any word with a digit.
+_GROUP = "(?=[A-Za-z]{0,3}[0-9])[A-Za-z0-9]{1,4}+"
+CANDIDATE = (rf"(?<![^\x20\x09-\x0D])(?:(?:[A-Z]{{2}}(?: [0-9]{{2}}){{3}} [A-Z]|{_GROUP}(?: {_GROUP}){{1,15}}+)"
+             r"(?=[.,;:!?)]{0,3}(?:[\x20\x09-\x0D]|$))|[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+)")
+# A candidate with fewer digits says little by itself: it is known only in the context where it was found.
+TELLING_DIGITS = 5
 
 KINDS = ("email", "ip", "card", "phone")
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -34,8 +39,8 @@ LEAST_KNOWN = 3
 TRUSTED = 0.5
 CONTEXT = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
 CONTEXT_REACH = 80
-# So many matches of four characters or more, the least any pattern takes, fill the reach.
-REACH_MATCHES = CONTEXT_REACH // 4
+# So many matches fill the reach, as each has a character at least and another before it.
+REACH_MATCHES = CONTEXT_REACH // 2
 # What stands between the items of a list.
 LIST_GAP = r"^[\x20\x09-\x0D,;/|&]*$"
 
@@ -103,10 +108,12 @@ def place_matches(matches: DataFrame) -> DataFrame:
     lead = (F.when(F.col("previous").isNull() & (F.col("start") <= CONTEXT_REACH), F.concat(F.lit("^ "), "before"))
             .when(gap <= CONTEXT_REACH, F.concat(F.lit("#"), between)).otherwise(F.col("before")))
     listed = F.coalesce((gap <= CONTEXT_REACH) & between.rlike(LIST_GAP), F.lit(False))
+    telling = ruled | (F.regexp_count("value", F.lit("[0-9]")) >= TELLING_DIGITS)
     own = F.when(~listed, F.lower(F.regexp_extract(lead, CONTEXT, 1)))
     return (each.withColumn("previous", F.max("end").over(sooner)).withColumn("own", own)
             .withColumn("context", F.coalesce("own", F.last("own", ignorenulls=True).over(sooner), F.lit("")))
-            .select("row", "kind", "start", "end", F.lower("value").alias("value"), "context",
+            .select("row", "kind", "start", "end", F.when(telling, F.lower("value")).otherwise(
+                        F.concat_ws("\n", F.lower("value"), "context")).alias("value"), "context",
                     F.col("own").isNotNull().alias("leads")))
 
 

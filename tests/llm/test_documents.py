@@ -254,6 +254,15 @@ def test_identifiers_in_lists_and_after_one_word(spark):
     assert got[20] == many and got[21] == ["7654321"] and got[22] == []
 
 
+def test_identifiers_in_short_groups(spark):
+    # Invented identifiers, none of them real.
+    rows = [(i, f"the account holder u{i}@example.org") for i in range(6)]
+    rows += [(20, "an account holder DE00 1234 5678 9012 3456 78, wrote"), (21, "an account holder QQ 12 34 56 C wrote"),
+             (22, "an account holder K-417 wrote"), (23, "we saw K-417 in room 12 34")]
+    got = _revealed(spark, rows)
+    assert [got[i] for i in range(20, 24)] == [["DE00 1234 5678 9012 3456 78"], ["QQ 12 34 56 C"], ["K-417"], []]
+
+
 def test_toxicity_learns_pairs(spark):
     """Neither word is toxic alone; together they are. Additive weights cannot tell."""
     choose = random.Random(12)
