@@ -34,7 +34,6 @@ _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 SPANS = "array<struct<start:bigint,rank:bigint,kind:string,end:bigint>>"
 
-ROUNDS = 3
 LEAST_KNOWN = 3
 TRUSTED = 0.5
 CONTEXT = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
@@ -118,7 +117,7 @@ def place_matches(matches: DataFrame) -> DataFrame:
 
 
 def discover(spans: DataFrame) -> DataFrame:
-    """Identifiers that stand in trusted contexts, as ``value, kind``.
+    """Known identifiers and those that stand in trusted contexts, as ``value, kind``.
 
     A context counts when at least ``LEAST_KNOWN`` different known identifiers
     follow it and they are at least ``TRUSTED`` of all that follow. What it
@@ -128,19 +127,18 @@ def discover(spans: DataFrame) -> DataFrame:
     edges = cut(spans.where("context != ''").groupBy("context", "value").agg(
         F.min(F.when(F.col("kind") != "other", F.col("kind"))).alias("seed"), F.max("leads").alias("leads")))
     known = edges.where("seed is not null").groupBy("value").agg(F.min("seed").alias("kind"))
-    found = edges.sparkSession.createDataFrame([], "value STRING, kind STRING")
-    for _ in range(ROUNDS):
+    while True:  # ends, as every turn but the last adds values to the known ones
         kinds = edges.where("leads").join(known, "value", "left").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("n"))
         known_n = F.sum(F.when(F.col("kind").isNotNull(), F.col("n")))
         trusted = (kinds.groupBy("context")
                    .agg(known_n.alias("known_n"), F.sum("n").alias("n"),
                         F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind")))["kind"].alias("kind"))
                    .where((F.col("known_n") >= LEAST_KNOWN) & (F.col("known_n") >= TRUSTED * F.col("n"))))
-        found = cut(edges.where("seed is null").join(trusted.select("context", "kind"), "context")
-                    .groupBy("value").agg(F.min("kind").alias("kind")))
-        seeds = edges.where("seed is not null").groupBy("value").agg(F.min("seed").alias("kind"))
-        known = seeds.unionByName(found.join(seeds, "value", "left_anti"))
-    return found
+        new = cut(edges.where("seed is null").join(trusted.select("context", "kind"), "context")
+                  .groupBy("value").agg(F.min("kind").alias("kind")).join(known, "value", "left_anti"))
+        if new.isEmpty():
+            return known
+        known = cut(known.unionByName(new))
 
 
 def find_private_data(documents: DataFrame) -> DataFrame:

@@ -263,6 +263,18 @@ def test_identifiers_in_short_groups(spark):
     assert [got[i] for i in range(20, 24)] == [["DE00 1234 5678 9012 3456 78"], ["QQ 12 34 56 C"], ["K-417"], []]
 
 
+def test_identifiers_at_the_end_of_a_long_chain(spark):
+    # Invented identifiers, none of them real. Each context shares its identifiers with the next one only.
+    rows = [(i, f"the step0 u{i}@example.org") for i in range(3)]
+    for step in range(6):
+        for i in range(3):
+            rows += [(100 + 10 * step + i, f"the step{'abcdefg'[step]} 77{step}00{i}"),
+                     (200 + 10 * step + i, f"the step{'abcdefg'[step + 1]} 77{step}00{i}")]
+    rows += [(300 + i, f"the stepa v{i}@example.org") for i in range(3)]
+    got = _revealed(spark, rows)
+    assert all(got[i] for i, _ in rows if 100 <= i < 300)
+
+
 def test_toxicity_learns_pairs(spark):
     """Neither word is toxic alone; together they are. Additive weights cannot tell."""
     choose = random.Random(12)
