@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from railpulse.llm import (
     byte_pairs,
+    copies,
     lines,
     mixing,
     neighbours,
@@ -103,3 +104,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return private_data.find_private_data(_documents(spark, root)).select(
         "doc_id", *map(count, private_data.KINDS), F.sha2(text("ruled"), 256).alias("base_sha256"),
         text("spans").alias("spans"))
+
+
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with equal texts, and which document of each stays."""
+    return copies.find_copies(_documents(spark, root)).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
