@@ -9,14 +9,15 @@ overflows is built anew, twice as large, from the stored digests.
 
 from __future__ import annotations
 
+import hashlib
 import random
-import string
 from array import array
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from railpulse.llm.text import cut
 
@@ -146,13 +147,10 @@ def _index_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(entries[start:start + 10_000], columns=columns)
 
 
-def normalized(text: Column) -> Column:
-    """The form in which texts are compared: A to Z in lower case, null as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(normalized(text), 256))
+@F.pandas_udf(BinaryType())
+def _digest(text: pd.Series) -> pd.Series:
+    """Digest of a text's UTF-8 form with A to Z in lower case; a null text counts as empty."""
+    return text.map(lambda t: hashlib.sha256((t or "").encode().lower()).digest())
 
 
 def live_texts(rows: DataFrame, parts: int, withdrawn: DataFrame | None = None) -> DataFrame:
@@ -186,10 +184,10 @@ def find_copies(documents: DataFrame, withdrawn: DataFrame | None = None) -> Dat
     """
     total = documents.count()
     parts = max(total // DIGESTS_PER_PART + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    rows = cut(documents.select(F.col("doc_id").cast("long"), _digest(F.col("text")).alias("digest"),
+    rows = cut(documents.select(F.col("doc_id").cast("long"), _digest("text").alias("digest"),
                                 F.monotonically_increasing_id().alias("row")))
     if withdrawn is not None:
-        withdrawn = withdrawn.select(_digest(F.col("text")).alias("digest"))
+        withdrawn = withdrawn.select(_digest("text").alias("digest"))
     live = cut(live_texts(rows.select("digest", F.col("doc_id").isNotNull().alias("known"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
                                       "row", F.lit(1).cast("long").alias("copies")), parts, withdrawn))
     facts = live.select("digest", F.struct(F.when(F.col("known"), F.col("doc_id")).alias("keep_id"), "row", "copies").alias("live"))
@@ -208,5 +206,5 @@ def drop_copies(documents: DataFrame, withdrawn: DataFrame | None = None) -> Dat
     """
     kept = find_copies(documents, withdrawn).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
     whole = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("whole"))
-    same = (F.col("whole.doc_id").eqNullSafe(F.col("kept_id"))) & (_digest(F.col("whole.text")) == F.col("kept_digest"))
+    same = (F.col("whole.doc_id").eqNullSafe(F.col("kept_id"))) & (_digest("whole.text") == F.col("kept_digest"))
     return whole.join(kept, same).dropDuplicates(["kept_id", "kept_digest"]).select("whole.*")
