@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,9 @@ def local_date(epoch_s: Column, tz: Column) -> Column:
 def local_midnight(date: Column, tz: Column) -> Column:
     """The instant of local midnight of ``date`` in the named time zone (session time zone UTC)."""
     return F.to_utc_timestamp(F.to_timestamp(date), tz)
+
+
+def readable_zone(tz: Column) -> Column:
+    """A time zone's name, null if Java knows no zone of that name."""
+    zones = SparkSession.active().sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
+    return F.when(tz.isin(sorted(zones)), tz)

@@ -63,10 +63,12 @@ def with_structure(messages: DataFrame) -> DataFrame:
     df = messages.withColumn("_text", F.expr(f"btrim(payload, '{_JSON_SPACE}')"))
     first = F.substring("_text", 1, 1)
     df = df.withColumn("_first", first)
-    df = df.withColumn(
-        "_arr",
-        F.when(F.col("_first") == "[", _only_value(ENTITY_ARRAY_SCHEMA))
-        .when(F.col("_first") == "{", _only_value(ENVELOPE_SCHEMA)["content"]))
+    df = df.withColumn("_arrays", F.when(F.col("_first") == "[", _values(ENTITY_ARRAY_SCHEMA)))
+    df = df.withColumn("_envelopes", F.when(F.col("_first") == "{", _values(ENVELOPE_SCHEMA)))
+    df = _parse_once(df, ["_arrays", "_envelopes"])
+    # Text after the value gives a second one.
+    df = df.withColumn("_arr", F.when(F.size("_arrays") == 1, F.col("_arrays")[0])
+                       .when(F.size("_envelopes") == 1, F.col("_envelopes")[0]["content"]))
     keys = F.expr("json_object_keys(_text)")
     content_is_array = F.expr(
         "schema_of_variant(try_variant_get(try_parse_json(_text), '$.content', 'variant')) LIKE 'ARRAY%'")
@@ -111,16 +113,13 @@ def with_structure(messages: DataFrame) -> DataFrame:
         "heartbeat_time",
         F.when((F.col("kind") == HEARTBEAT) & time_text.rlike(_HEARTBEAT_TIME),
                F.expr("try_cast(get_json_object(_text, '$.Time') AS timestamp_ntz)")))
-    return _parse_once(df.drop("_first", "_arr", "_form"), STRUCTURE_COLUMNS)
-
+    return _parse_once(df.drop("_first", "_arrays", "_envelopes", "_arr", "_form"), STRUCTURE_COLUMNS)
 
-def _only_value(schema: str) -> Column:
-    """The value of ``_text``, null unless the text is one JSON value and nothing else.
 
-    Inside an added pair of brackets, text after the value is an error or a second element.
-    """
-    wrapped = F.from_json(F.concat(F.lit("["), "_text", F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(wrapped) == 1, wrapped[0])
+def _values(schema: str) -> Column:
+    """The JSON values that ``_text`` holds between an added pair of brackets; null if any of it is no JSON."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), "_text", F.lit("]")), f"array<{schema}>", strict)
 
 
 STRUCTURE_COLUMNS = ["_text", "reason", "kind", "shape", "_elements", "entities", "heartbeat_time"]

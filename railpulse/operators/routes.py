@@ -22,7 +22,7 @@ BOARD_COLUMNS = ["train_id", "feed_id", "latitude", "longitude", "bearing", "tim
 
 
 def first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: where a key repeats, the row that sorts first by its other columns."""
+    """One row per key: where a key repeats, the row that sorts first by its other columns, in the table's order."""
     rest = [c for c in df.columns if c not in keys]
     best = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_r"))
     return best.select(*keys, *[F.col("_r")[c].alias(c) for c in rest])
@@ -33,21 +33,19 @@ def with_routes(reports: DataFrame, routes: DataFrame, trips: DataFrame | None,
     """Attach route, line and operator names to each report; unmatched reports keep nulls.
 
     The route comes from the report's own route id when the operator's routes
-    know it, else from the timetable trip with the same id.
+    know it, else from the timetable trip with the same id. Pass the static tables
+    whole: where a key repeats, all columns decide which row counts.
     """
-    r = first_per_key(routes.where(F.col("route_id").isNotNull()).select(
-        "feed_id", "route_id", "line", "route_short_name", "route_long_name", "agency_id"),
-        ["feed_id", "route_id"])
+    r = first_per_key(routes.where(F.col("route_id").isNotNull()), ["feed_id", "route_id"]).select(
+        "feed_id", "route_id", "line", "route_short_name", "route_long_name", "agency_id")
     r = broadcast_if_small(r, known_small=static_small)
-    a = broadcast_if_small(first_per_key(
-        agency.where(F.col("agency_id").isNotNull()).select("feed_id", "agency_id", "agency_name"),
-        ["feed_id", "agency_id"]), known_small=static_small)
+    a = broadcast_if_small(first_per_key(agency.where(F.col("agency_id").isNotNull()), ["feed_id", "agency_id"])
+                           .select("feed_id", "agency_id", "agency_name"), known_small=static_small)
     known = r.select("feed_id", F.col("route_id").alias("_msg_route"), F.lit(True).alias("_known"))
     df = reports.withColumnRenamed("route_id", "_msg_route").join(known, ["feed_id", "_msg_route"], "left")
     if trips is not None:
-        t = broadcast_if_small(first_per_key(
-            trips.where(F.col("trip_id").isNotNull()).select("feed_id", "trip_id", "route_id"),
-            ["feed_id", "trip_id"]).withColumnRenamed("route_id", "_trip_route"), known_small=static_small)
+        t = broadcast_if_small(first_per_key(trips.where(F.col("trip_id").isNotNull()), ["feed_id", "trip_id"])
+                               .select("feed_id", "trip_id", F.col("route_id").alias("_trip_route")), known_small=static_small)
         df = df.join(t, ["feed_id", "trip_id"], "left")
     else:
         df = df.withColumn("_trip_route", F.lit(None).cast("string"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from railpulse import tables
 from railpulse.operators import positions as pos
 from railpulse.operators import routes as rt
-from railpulse.operators import stations, timetable, trips
+from railpulse.operators import punctuality, stations, timetable, trips
 from railpulse.plans import topic
-from railpulse.session import checkpoint_root, prepare
+from railpulse.session import checkpoint_root, prepare, work_dir
 from railpulse.sources import static_feed as sf
 
 
@@ -118,15 +118,17 @@ def unmatched_references(spark: SparkSession, root: str) -> DataFrame:
     return rt.unmatched_references(topic.clean_reports(spark, root), sf.routes(f), sf.trips(f))
 
 
-def observed_vs_scheduled_trips(spark: SparkSession, root: str) -> DataFrame:
-    f = _files(spark, root)
-    dates = timetable.service_dates(sf.calendar(f), sf.calendar_dates(f))
-    keys = timetable.scheduled_trip_keys(sf.trips(f), dates, sf.routes(f))
-    counts = timetable.scheduled_trips_per_line_day(sf.trips(f), dates, sf.routes(f))
-    enriched = enrich(spark, root, topic.clean_reports(spark, root))
+def _trip_counts(files: DataFrame, enriched: DataFrame) -> DataFrame:
+    dates = timetable.service_dates(sf.calendar(files), sf.calendar_dates(files))
+    keys = timetable.scheduled_trip_keys(sf.trips(files), dates, sf.routes(files))
+    counts = timetable.scheduled_trips_per_line_day(sf.trips(files), dates, sf.routes(files))
     return timetable.observed_vs_scheduled_trips(enriched, keys, counts)
 
 
+def observed_vs_scheduled_trips(spark: SparkSession, root: str) -> DataFrame:
+    return _trip_counts(_files(spark, root), enrich(spark, root, topic.clean_reports(spark, root)))
+
+
 def trip_start_delay(spark: SparkSession, root: str) -> DataFrame:
     return trips.trip_start_delay(topic.history_reports(spark, root), static_agency(spark, root))
 
@@ -162,8 +164,6 @@ def land_static_tables(spark: SparkSession, files: DataFrame, dest: str) -> Data
 
 def static_feed_landing_job(spark: SparkSession, root: str) -> DataFrame:
     """Land every operator's static tables and report the rows landed per operator and table."""
-    from railpulse.session import work_dir
-
     dest = work_dir(spark, "static-landing")
     landed = sf.land_static_tables(_files(spark, root), dest).distinct()
     counts = None
@@ -180,3 +180,48 @@ def station_dwell_times(spark: SparkSession, root: str) -> DataFrame:
     hist = topic.materialized_history(spark, root, ["feed_id", "train_id", "timestamp", "latitude", "longitude"])
     small = sf.text_is_small(_files(spark, root))
     return stations.station_dwell_times(hist, static_stops(spark, root), stops_small=small)
+
+
+def stop_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How late each trip arrived at and left every stop where it was seen."""
+    f = _files(spark, root)
+    return punctuality.stop_delays(topic.history_reports(spark, root), sf.stops(f), tables.read_table(spark, root, tables.STOP_TIMES),
+                                   sf.agency(f), stops_small=sf.text_is_small(f))
+
+
+def segment_running_times(spark: SparkSession, root: str) -> DataFrame:
+    """Where the timetable is too tight: observed against timetabled time between stops, per line."""
+    f = _files(spark, root)
+    trips_once = rt.first_per_key(sf.trips(f).where("trip_id is not null"), ["feed_id", "trip_id"])
+    lines = trips_once.join(sf.routes(f).select("feed_id", "route_id", "line").distinct(), ["feed_id", "route_id"], "left")
+    return punctuality.segment_running_times(stop_delays(spark, root), lines)
+
+
+def line_headways(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes between consecutive trains of a line at the same stop, per line and hour."""
+    checkpoint_root(spark)
+    f = _files(spark, root)
+    reports = enrich(spark, root, topic.history_reports(spark, root))
+    return punctuality.line_headways(reports, sf.stops(f), sf.trips(f), stops_small=sf.text_is_small(f))
+
+
+def line_day_report(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report of every line. Reports with their lines are worked out once and read by each part of it."""
+    checkpoint_root(spark)
+    f = _files(spark, root)
+    reports = enrich(spark, root, topic.clean_reports(spark, root, dedupe=False)).select(
+        "msg_offset", "entity_idx", "feed_id", "line", "trip_id", "start_date", "start_time", "train_id", "timestamp").checkpoint()
+    history = pos.history_reports(reports)
+    return punctuality.line_day_report(_trip_counts(f, reports), reports, history, trips.trip_start_delay(history, sf.agency(f)))
+
+
+def line_day_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the daily report, one partition per service date, and returns it as written."""
+    dest = work_dir(spark, "line-day-report")
+    write_line_day_report(spark, root, dest)
+    return spark.read.parquet(dest).select(*punctuality.REPORT_COLUMNS)
+
+
+def write_line_day_report(spark: SparkSession, root: str, dest: str) -> None:
+    """Write the report to the table ``dest``; only the service dates in it are replaced."""
+    line_day_report(spark, root).repartition("service_date").write.mode("overwrite").partitionBy("service_date").parquet(dest)

@@ -175,7 +175,8 @@ def land_static_tables(files: DataFrame, dest: str) -> DataFrame:
 
     Only the partitions of the operators present in ``files`` are replaced
     (dynamic partition overwrite), so landing one operator leaves the others.
-    A table file that is not valid UTF-8 fails the job. Returns the landed
+    A file with nothing but a header empties its operator's partition. A table file
+    that is not valid UTF-8 fails the job. Returns the landed
     files: ``feed_id`` and ``table_name``.
     """
     spark = files.sparkSession
@@ -187,11 +188,17 @@ def land_static_tables(files: DataFrame, dest: str) -> DataFrame:
         "_ok", F.when(F.expr("is_valid_utf8(CAST(content AS STRING))"), F.lit(True))
         .otherwise(F.raise_error(F.concat(F.lit("unreadable static file: "), F.col("path")))))
     checked = checked.where(F.col("_ok")).drop("_ok").checkpoint(eager=True)
+    landed = checked.select(F.regexp_extract(p, _PATH, 1).alias("feed_id"),
+                            F.regexp_replace(F.regexp_extract(p, _PATH, 2), r"\.txt$", "").alias("table_name"))
     for table in TABLE_READERS:
-        read_table(checked, table).repartition("feed_id").write.mode("overwrite") \
-            .partitionBy("feed_id").parquet(f"{dest}/{table}")
-    return checked.select(F.regexp_extract(p, _PATH, 1).alias("feed_id"),
-                          F.regexp_replace(F.regexp_extract(p, _PATH, 2), r"\.txt$", "").alias("table_name"))
+        rows = read_table(checked, table)
+        rows.repartition("feed_id").write.mode("overwrite").partitionBy("feed_id").parquet(f"{dest}/{table}")
+        # A dynamic overwrite leaves partitions without new rows as they were.
+        emptied = landed.where(F.col("table_name") == table).select("feed_id").join(rows, "feed_id", "left_anti").distinct()
+        for feed, in emptied.collect():
+            name = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(feed)
+            rows.drop("feed_id").limit(0).write.mode("overwrite").parquet(f"{dest}/{table}/feed_id={name}")
+    return landed
 
 
 # Typed columns of each landed table; ``feed_id`` is text even when it looks numeric.

@@ -11,8 +11,8 @@ functions as the batch queries, and applies it to a table in
 * the history appends a ``(train_id, timestamp)`` key only when it is absent
   from the table's partitions for that report date (partition-pruned
   anti-join), so late and repeated reports never add a second row;
-* derived tables (line activity, rankings, sessions) rewrite only the
-  partitions the batch touched.
+* sessions rewrite only the partitions the batch touched;
+  :mod:`railpulse.streaming.lines` keeps line activity and rankings.
 
 Progress is kept in the checkpoint folder; a restarted query resumes after the
 last committed batch, and a failed write fails the batch and the query.
@@ -106,9 +106,7 @@ def _with_source_key(df: DataFrame) -> DataFrame:
 
 def init_live_table(spark: SparkSession, table: str, stored: DataFrame | None,
                     buckets: int = LIVE_BUCKETS, extra: dict[str, str] | None = None) -> None:
-    """Create the live table, seeded with stored rows that have no source position."""
-    if keyed.exists(spark, table):
-        return
+    """Create the live table, seeded with stored rows that have no source position, or mend it after a stop."""
     cols = [F.col(c) for c in pos.LIVE_COLUMNS]
     if stored is None:
         stored = spark.createDataFrame([], LIVE_DDL)
@@ -116,7 +114,7 @@ def init_live_table(spark: SparkSession, table: str, stored: DataFrame | None,
                          F.lit(None).cast("int").alias("src_idx"),
                          *[F.lit(None).cast(t).alias(n) for n, t in (extra or {}).items()],
                          keyed.bucket_of(F.col("train_id"), buckets).alias(keyed.BUCKET))
-    seed.write.mode("overwrite").partitionBy(keyed.BUCKET).parquet(table)
+    keyed.prepare(spark, table, keyed.BUCKET, seed)
 
 
 def merge_live_batch(latest: DataFrame, table: str, buckets: int = LIVE_BUCKETS) -> None:
@@ -258,6 +256,8 @@ def history_step(history: str):
 
 def start_position_history(stream: DataFrame, history: str, checkpoint: str, trigger: dict | None = None):
     """The history sink: append each (train_id, timestamp) once, first arrival, by report date."""
+    spark = stream.sparkSession
+    keyed.prepare(spark, history, "report_date", spark.createDataFrame([], HISTORY_DDL))
     return run(stream, history_step(history), checkpoint, trigger, "position_history")
 
 
@@ -265,59 +265,6 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
     return keyed.read(spark, history, HISTORY_DDL).select(*pos.HISTORY_COLUMNS)
 
 
-# ------------------------------------------------------- line activity and rankings
-
-ENRICHED_HISTORY_COLUMNS = ["train_id", "timestamp", "feed_id", "msg_offset", "entity_idx", "line",
-                            "report_date"]
-
-
-def _window_day(ts: Column) -> Column:
-    return F.to_date(ts)
-
-
-def line_activity_step(history: str, activity: str, routes: DataFrame, trips: DataFrame, agency: DataFrame,
-                       ranked: str | None = None, k: int = 5, duration_s: int = 900):
-    """Keep line activity (and optionally its top-``k`` ranking) for the days a batch touches.
-
-    New history rows are enriched with their line and appended; then every
-    window of each touched UTC day is recomputed from that day's history
-    partition and the day's partition of the activity table is replaced. A
-    15-minute window never crosses midnight, so a day holds whole windows.
-    """
-    def step(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        first = first_reports(batch)
-        rows = rt.with_routes(new_history_rows(first, history), routes, trips, agency)
-        append_history(rows, history, ENRICHED_HISTORY_COLUMNS)
-        # All days of the batch, not only those of rows just appended: when a batch is
-        # replayed after a failed write, its rows are in the history already.
-        days = [r[0] for r in first.select("report_date").distinct().collect()]
-        if not days:
-            return
-        day_rows = keyed.read(spark, history).where(F.col("report_date").isin(days))
-        act = rt.line_activity(rt.activity_rows(day_rows), duration_s)
-        act = act.withColumn("day", _window_day(F.col("window_start")))
-        keyed.overwrite_partitions(act, activity, "day")
-        if ranked is not None:
-            top = rt.busiest_lines(act, k).withColumn("day", _window_day(F.col("window_start")))
-            keyed.overwrite_partitions(top, ranked, "day")
-    return step
-
-
-def start_line_activity(stream: DataFrame, history: str, activity: str, checkpoint: str, routes: DataFrame,
-                        trips: DataFrame, agency: DataFrame, ranked: str | None = None,
-                        trigger: dict | None = None):
-    """Line activity from the stream; static tables are read once, before the stream starts."""
-    routes, trips, agency = routes.cache(), trips.cache(), agency.cache()
-    routes.count(), trips.count(), agency.count()
-    return run(stream, line_activity_step(history, activity, routes, trips, agency, ranked), checkpoint,
-               trigger, "line_activity")
-
-
-def read_activity(spark: SparkSession, activity: str) -> DataFrame:
-    return keyed.read(spark, activity).select(*rt.ACTIVITY_COLUMNS)
-
-
 # ---------------------------------------------------------------- live board
 
 BOARD_EXTRA = {"feed_id": "string", "route_id": "string", "line": "string", "agency_name": "string"}
@@ -342,7 +289,7 @@ def start_live_board(stream: DataFrame, table: str, checkpoint: str, routes: Dat
                      agency: DataFrame, trigger: dict | None = None, buckets: int = LIVE_BUCKETS):
     """The live map: each train's last-arrived report with its line and operator, keyed by train."""
     init_live_table(stream.sparkSession, table, None, buckets, BOARD_EXTRA)
-    routes, trips, agency = routes.cache(), trips.cache(), agency.cache()
+    routes, trips, agency = (t.checkpoint() for t in (routes, trips, agency))
     return run(stream, live_board_step(table, routes, trips, agency, buckets), checkpoint, trigger, "live_board")
 
 
@@ -426,11 +373,13 @@ def sessions_step(history: str, sessions: str, gap_s: int = 1800, buckets: int =
 def start_train_sessions(stream: DataFrame, history: str, sessions: str, checkpoint: str,
                          trigger: dict | None = None, gap_s: int = 1800):
     """Sessions of activity per train from the stream; late reports extend or merge sessions exactly."""
+    spark = stream.sparkSession
+    keyed.prepare(spark, sessions, keyed.BUCKET, spark.createDataFrame([], SESSION_DDL))
     return run(stream, sessions_step(history, sessions, gap_s), checkpoint, trigger, "train_sessions")
 
 
 def read_sessions(spark: SparkSession, sessions: str) -> DataFrame:
-    t = keyed.read(spark, sessions)
+    t = keyed.read(spark, sessions, SESSION_DDL)
     return t.select("train_id", "session_start", "session_end", "reports",
                     F.size("trip_ids").cast("bigint").alias("trips"))
 

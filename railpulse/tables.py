@@ -15,6 +15,7 @@ STORED_POSITIONS = "stored_positions"
 CONSUMER_OFFSETS = "consumer_offsets"
 PARTITIONED_MESSAGES = "partitioned_messages"
 MIXED_SNAPSHOTS = "mixed_snapshots"
+STOP_TIMES = "stop_times"
 
 MESSAGE_SCHEMA = ("msg_offset BIGINT, topic STRING, kafka_partition INT, feed_id STRING, "
                   "received_at TIMESTAMP, payload STRING")

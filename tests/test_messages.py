@@ -167,3 +167,5 @@ def test_text_must_be_one_json_value_and_numbers_plain(spark):
     assert got == {1: "invalid_json", 2: "invalid_json", 3: "unknown_shape", 4: "invalid_json", 5: "invalid_json"}
     row = msg.parse_vehicles(df).first()
     assert (row.latitude, row.longitude, row.timestamp) == (None, 2.5, -5)
+    unquoted = ['[{"id": NaN}]', '{"content": [{"vehicle": {"timestamp": -Infinity}}]}', "NaN"]
+    assert {r.reason for r in msg.malformed_messages(messages(spark, unquoted)).collect()} == {"invalid_json"}

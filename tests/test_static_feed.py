@@ -107,3 +107,11 @@ def test_landing_replaces_only_landed_operators(spark, tmp_path):
     sf.land_static_tables(only_two, dest)
     r = {(x.feed_id, x.route_id) for x in sf.read_landed(spark, dest, "routes").collect()}
     assert ("2", "2-NEW-a-1") in r and ("2", "2-GAM-q-1") not in r and ("1", "1-ABC-xyz-11") in r
+
+
+def test_file_with_only_a_header_empties_its_operator(spark, tmp_path):
+    dest = str(tmp_path / "landed")
+    sf.land_static_tables(sample(spark), dest)
+    for _ in range(2):
+        sf.land_static_tables(files(spark, [("static/2/google_transit/routes.txt", "route_id,agency_id\n")]), dest)
+        assert {x.feed_id for x in sf.read_landed(spark, dest, "routes").collect()} == {"1"}

@@ -1,12 +1,17 @@
 """A micro-batch replayed after a failed write gives what the batch query gives."""
 
+import datetime as dt
+import json
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from railpulse import tables
 from railpulse.operators import positions, routes, trips
 from railpulse.sources import static_feed
-from railpulse.streaming import jobs, keyed
+from railpulse.streaming import jobs, keyed, lines
+from tests.builders import T0, entity, messages
 
 
 def replay_after_failure(step, batches, monkeypatch):
@@ -21,6 +26,11 @@ def replay_after_failure(step, batches, monkeypatch):
     step(batches[1], 1)
 
 
+def no_messages(spark, folder):
+    spark.createDataFrame([], tables.MESSAGE_SCHEMA).write.parquet(f"{folder}/topic")
+    return jobs.read_landed_topic(spark, f"{folder}/topic")
+
+
 @pytest.fixture(scope="module")
 def landed(spark, sf001):
     messages = tables.messages(spark, sf001).where("feed_id in ('1', '3')")
@@ -41,13 +51,81 @@ def test_sessions(spark, landed, tmp_path, monkeypatch):
     assert rows(got.select(*want.columns)) == rows(want)
 
 
-def test_line_activity(spark, sf001, landed, tmp_path, monkeypatch):
-    messages, batches = landed
+@pytest.fixture(scope="module")
+def static(spark, sf001):
     files = tables.timetable_files(spark, sf001)
-    static = [static_feed.routes(files).cache(), static_feed.trips(files).cache(), static_feed.agency(files).cache()]
-    step = jobs.line_activity_step(f"{tmp_path}/history", f"{tmp_path}/activity", *static)
+    return [static_feed.routes(files).cache(), static_feed.trips(files).cache(), static_feed.agency(files).cache()]
+
+
+def test_line_activity(spark, landed, static, tmp_path, monkeypatch):
+    messages, batches = landed
+    lines.start_line_activity(no_messages(spark, tmp_path), tmp_path, f"{tmp_path}/progress", *static).awaitTermination()
+    assert lines.read_activity(spark, tmp_path).count() == lines.read_ranked(spark, tmp_path).count() == 0
+    step = lines.line_activity_step(tmp_path, *static, ranked=True)
     replay_after_failure(step, batches, monkeypatch)
     history = positions.history_reports(jobs.batch_reports(messages))
     want = routes.line_activity(routes.activity_rows(routes.with_routes(history, *static)))
-    got = jobs.read_activity(spark, f"{tmp_path}/activity")
+    got = lines.read_activity(spark, tmp_path)
     assert rows(got.select(*want.columns)) == rows(want)
+    top = routes.busiest_lines(want)
+    assert rows(lines.read_ranked(spark, tmp_path).select(*top.columns)) == rows(top)
+
+
+def test_only_touched_windows_are_counted_again(spark, static, tmp_path):
+    # Made-up reports of one train on a route of the tables.
+    route = static[0].where("feed_id = '1' and line is not null").first().route_id
+    at = lambda *times: messages(spark, [[entity(f"x{t}", 1.0, 1.0, ts=t, route=route)] for t in times], start_offset=times[0])
+    lines.start_line_activity(no_messages(spark, tmp_path), tmp_path, f"{tmp_path}/progress", *static).awaitTermination()
+    step = lines.line_activity_step(tmp_path, *static)
+    step(at(900, 1800), 0)
+    planted = lines.read_activity(spark, tmp_path).withColumn("trains", F.lit(77).cast("long"))
+    keyed.overwrite_partitions(planted.withColumn("day", F.to_date("window_start")), f"{tmp_path}/activity", "day")
+    step(at(901), 1)
+    assert sorted((r.window_start.minute, r.trains) for r in lines.read_activity(spark, tmp_path).collect()) == [(15, 2), (30, 77)]
+
+
+@pytest.mark.parametrize("cuts", [[], [1], [2, 3, 5, 6]])
+def test_final_rankings(spark, tmp_path, cuts):
+    """Made-up reports; a window is published once, and what comes too late is set aside."""
+    static = [spark.createDataFrame([("1", f"1-{line}-x-y", "1", None, None, 0, None, None, line) for line in "AB"],
+                                    static_feed.TABLE_DDL["routes"]),
+              spark.createDataFrame([], static_feed.TABLE_DDL["trips"]), spark.createDataFrame([], static_feed.TABLE_DDL["agency"])]
+    start = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    sent = [(0, "t", 10, "A"), (899, "t", 20, "B"), (1000, "u", 20, "B"), (1001, "t", 10, "B"), (1499, "v", 30, "A"),
+            (1500, "w", 40, "A"), (1600, "w", 950, "A"), (3000, None, None, None)]
+    payload = lambda train, at, line: [entity(train, 1.0, 1.0, ts=start + at, route=f"1-{line}-x-y")] if train else None
+    topic = [(i, "topic", 0, "1", T0 + dt.timedelta(seconds=s), json.dumps(payload(*r)) if r[0] else None)
+             for i, (s, *r) in enumerate(sent)]
+    lines.start_final_rankings(no_messages(spark, tmp_path), tmp_path, f"{tmp_path}/progress", *static).awaitTermination()
+    step = lines.final_rankings_step(tmp_path, *static)
+    for number, (low, high) in enumerate(zip([0, *cuts], [*cuts, len(topic)])):
+        for _ in range(2):  # a batch that is replayed changes nothing
+            step(spark.createDataFrame(topic[low:high], tables.MESSAGE_SCHEMA), number)
+    got = sorted((r.window_start.minute, r.rank, r.line, r.trains, r.reports) for r in lines.read_published(spark, tmp_path).collect())
+    assert got == [(0, 1, "A", 2, 2), (0, 2, "B", 2, 2), (15, 1, "A", 1, 1)]
+    assert [(r.train_id, r.timestamp - start) for r in spark.read.parquet(f"{tmp_path}/late").collect()] == [("w", 40)]
+
+
+def test_a_stop_during_an_overwrite_loses_nothing(spark, tmp_path, monkeypatch):
+    table = f"{tmp_path}/table"
+    frame = lambda shift: spark.range(40).selectExpr(f"id + {shift} as id", "cast(id % 4 as int) as bucket")
+    keyed.prepare(spark, table, "bucket", frame(0))
+
+    def stop(*_):
+        """What a stop can leave: one partition gone, the others not yet replaced."""
+        shutil.rmtree(f"{table}/bucket=1")
+        raise OSError("executor gone")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed, "_overwrite_from_copy", stop)
+        with pytest.raises(OSError):
+            keyed.overwrite_partitions(keyed.read(spark, table).where("bucket < 3").selectExpr("id + 100 as id", "bucket"), table, "bucket")
+    assert keyed.read(spark, table).count() == 30
+    for _ in range(2):
+        keyed.prepare(spark, table, "bucket", frame(0))
+        assert sorted(r.id for r in keyed.read(spark, table).collect()) == sorted(i + 100 * (i % 4 < 3) for i in range(40))
+
+
+def test_sessions_without_messages(spark, tmp_path):
+    jobs.start_train_sessions(no_messages(spark, tmp_path), f"{tmp_path}/h", f"{tmp_path}/s", f"{tmp_path}/progress").awaitTermination()
+    assert jobs.read_sessions(spark, f"{tmp_path}/s").count() == 0
