@@ -27,3 +27,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def are_small(*frames: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether frames together have at most ``max_rows`` rows; for callers that join the same ones many times."""
+    return sum(df.count() for df in frames) <= max_rows

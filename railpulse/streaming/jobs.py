@@ -26,6 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railpulse.functions.joins import are_small
 from railpulse.functions.time import utc_date
 from railpulse.operators import messages as msg
 from railpulse.operators import positions as pos
@@ -209,6 +210,45 @@ def start_live_positions(stream: DataFrame, table: str, checkpoint: str, stored:
     return run(stream, live_positions_step(table, buckets, on_commit), checkpoint, trigger, "live_positions")
 
 
+CHANGES_DDL = f"{LIVE_DDL}, src_offset bigint, src_idx int, whole int, batch bigint"
+# Every so many batches all trains are written out, so that a reader needs no older changes.
+WHOLE_EVERY = 200
+
+
+def start_latest_positions(stream: DataFrame, changes: str, checkpoint: str, trigger: dict | None = None,
+                           whole_every: int = WHOLE_EVERY):
+    """Keep each train's last-arrived report in Spark's own state.
+
+    A batch writes only the trains whose report changed, to a partition of its own
+    that a replay overwrites; no stored row is read or rewritten for it.
+    """
+    spark = stream.sparkSession
+
+    def step(changed: DataFrame, number: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{changes}/whole=0/batch={number}")
+        if number % whole_every == whole_every - 1:
+            _latest_changes(spark, changes).drop("whole", "batch").write.mode("overwrite").parquet(f"{changes}/whole=1/batch={number}")
+
+    if not keyed.exists(spark, changes):
+        spark.createDataFrame([], CHANGES_DDL).write.partitionBy("whole", "batch").parquet(changes)
+    latest = live_batch_latest(batch_reports(stream))
+    return (latest.writeStream.outputMode("update").foreachBatch(step).option("checkpointLocation", checkpoint)
+            .queryName("latest_positions").trigger(**(trigger or {"availableNow": True})).start())
+
+
+def _latest_changes(spark: SparkSession, changes: str) -> DataFrame:
+    written = keyed.read(spark, changes, CHANGES_DDL)
+    start = written.where("whole = 1").agg(F.max("batch")).first()[0] or 0
+    rest = [c for c in written.columns if c != "train_id"]
+    last = written.where(F.col("batch") >= start).groupBy("train_id").agg(
+        F.max_by(F.struct(*rest), F.struct("src_offset", "src_idx")).alias("r"))
+    return last.select("train_id", "r.*")
+
+
+def read_latest_positions(spark: SparkSession, changes: str) -> DataFrame:
+    return _latest_changes(spark, changes).select(*pos.LIVE_COLUMNS)
+
+
 def start_live_positions_sink(stream: DataFrame, upsert: Callable[[DataFrame], None], checkpoint: str,
                               trigger: dict | None = None):
     """The live job with a table kept elsewhere, such as a database.
@@ -272,12 +312,14 @@ BOARD_EXTRA = {"feed_id": "string", "route_id": "string", "line": "string", "age
 
 def live_board_step(table: str, routes: DataFrame, trips: DataFrame, agency: DataFrame,
                     buckets: int = LIVE_BUCKETS):
+    small = are_small(routes, trips, agency)
+
     def step(batch: DataFrame, epoch_id: int) -> None:
         latest = live_batch_latest(batch_reports(batch), ["feed_id", "route_id"])
         enriched = rt.with_routes(
             latest.select("src_offset", "src_idx", "feed_id", "route_id", "trip_id")
             .withColumnRenamed("src_offset", "msg_offset").withColumnRenamed("src_idx", "entity_idx"),
-            routes, trips, agency)
+            routes, trips, agency, small)
         latest = latest.drop("route_id").join(
             enriched.select(F.col("msg_offset").alias("src_offset"), F.col("entity_idx").alias("src_idx"),
                             "route_id", "line", "agency_name"), SOURCE_KEY, "left")

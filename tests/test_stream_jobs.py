@@ -23,7 +23,11 @@ def test_live_table_after_a_restart_equals_the_batch_result(spark, sf001, tmp_pa
         jobs.start_live_positions(topic, f"{tmp_path}/live", f"{tmp_path}/progress", buckets=4).awaitTermination()
         jobs.start_live_positions_sink(topic, lambda rows: upserted.append(reports(rows)),
                                        f"{tmp_path}/sink").awaitTermination()
+        jobs.start_latest_positions(topic, f"{tmp_path}/changes", f"{tmp_path}/state", whole_every=2).awaitTermination()
     want = positions.latest_positions(jobs.batch_reports(messages), positions.ARRIVAL)
+    assert reports(jobs.read_latest_positions(spark, f"{tmp_path}/changes")) == reports(want.select(*positions.LIVE_COLUMNS))
+    changed = jobs.keyed.read(spark, f"{tmp_path}/changes").groupBy("whole", "batch").count().collect()
+    assert sorted((r.whole, r.batch) for r in changed) == [(0, 0), (0, 1), (1, 1)]
     assert reports(jobs.read_live_table(spark, f"{tmp_path}/live").select(*want.columns)) == reports(want)
     parts = [positions.latest_positions(jobs.batch_reports(p), positions.ARRIVAL)
              for p in (messages.where(odd_offsets), messages.where(~odd_offsets))]

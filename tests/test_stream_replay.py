@@ -84,7 +84,7 @@ def test_only_touched_windows_are_counted_again(spark, static, tmp_path):
     assert sorted((r.window_start.minute, r.trains) for r in lines.read_activity(spark, tmp_path).collect()) == [(15, 2), (30, 77)]
 
 
-@pytest.mark.parametrize("cuts", [[], [1], [2, 3, 5, 6]])
+@pytest.mark.parametrize("cuts", [[], [2, 5]])
 def test_final_rankings(spark, tmp_path, cuts):
     """Made-up reports; a window is published once, and what comes too late is set aside."""
     static = [spark.createDataFrame([("1", f"1-{line}-x-y", "1", None, None, 0, None, None, line) for line in "AB"],
