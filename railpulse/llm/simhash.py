@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.components import connected_components
@@ -53,16 +53,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(bits * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a signed 64-bit number) of every document."""
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, key: Column | None = None) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (a signed 64-bit number) of every document, and the number ``key`` if given."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            columns = {n: batch.column(n) for n in names} | {"fingerprint": pa.array(prints.view(np.int64))}
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id BIGINT, fingerprint BIGINT")
+    names = ["doc_id"] if key is None else ["doc_id", "key"]
+    read = [F.col("doc_id").cast("long"), "text"] + ([] if key is None else [key.alias("key")])
+    return documents.select(*read).mapInArrow(run, ", ".join(f"{n} BIGINT" for n in [*names, "fingerprint"]))
 
 
 def gray_rank(prints: np.ndarray) -> np.ndarray:
@@ -218,20 +220,32 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, mo
     unless the class has no other.
     """
     prints = cut(fingerprints(documents, shingle_words))
-    classes = connected_components(similar_fingerprints(prints, most))
-    classes = classes.select(F.col("node").alias("fingerprint"), "component")
-    known = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-             .join(classes, "fingerprint", "left")
-             .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
-    known = cut(known)
+    known = cut(_with_classes(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), most))
     least = known.groupBy("component").agg(F.min("first").alias("component_id"))
     names = known.join(least, "component").select("fingerprint", "component_id")
     return prints.join(names, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _with_classes(prints: DataFrame, most: int) -> DataFrame:
+    """Add ``component``, one fingerprint that names the class, to rows with distinct fingerprints."""
+    classes = connected_components(similar_fingerprints(prints, most)).withColumnRenamed("node", "fingerprint")
+    return prints.join(classes, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def keep_first(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
-    """One document of each near-duplicate class, the one with the smallest ``doc_id``; columns unchanged."""
-    others = (near_duplicates(documents, shingle_words, most).where("doc_id != component_id")
-              .select(F.col("doc_id").alias("copy_id")).distinct())
-    return documents.join(others, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """One document of each near-duplicate class, the one with the smallest ``doc_id``; columns unchanged.
+
+    A document without an id stays only if its class has no other. Of rows with the
+    same id in one class, one stays, also if they are equal.
+    """
+    text_key = lambda text: F.xxhash64(F.coalesce(text, F.lit("")))
+    prints = cut(fingerprints(documents, shingle_words, text_key(F.col("text"))))
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).alias("id"), "key")
+    firsts = cut(prints.groupBy("fingerprint").agg(F.min(row).alias("first")))
+    firsts = _with_classes(firsts, most).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    whole = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("whole")).select(
+        "whole", F.col("whole.doc_id").isNull().alias("nameless"),
+        F.coalesce(F.col("whole.doc_id").cast("long"), F.lit(0)).alias("id"), text_key(F.col("whole.text")).alias("key"))
+    names = ["nameless", "id", "key"]
+    return whole.join(firsts, names).dropDuplicates(names).select("whole.*")

@@ -71,6 +71,19 @@ def test_near_duplicates(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(first.values()))
 
 
+def test_one_row_of_each_near_duplicate_class_stays(spark):
+    many = " ".join(f"w{i}" for i in range(200))
+    rows = [(5, many), (5, many), (None, many), (9, many.replace(" ", "\n")), (None, "alone without id"), (None, "alone without id"),
+            (7, None), (8, ""), (7, "another text " * 9), (7, "another text " * 9)]
+    docs = spark.createDataFrame([(i, t, 0, 0, 0, "x") for i, t in rows],
+                                 "doc_id long, text string, copy_id int, id int, key int, component string")
+    kept = simhash.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, [
+        (5, many), (None, "alone without id"), (7, None), (7, "another text " * 9)]))
+    assert simhash.keep_first(docs.limit(0)).count() == 0
+
+
 def test_fingerprint_links_keep_components():
     random_bits = np.random.default_rng(3)
     centres = random_bits.integers(0, 1 << 63, 60, dtype=np.uint64)
