@@ -220,19 +220,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, mo
     unless the class has no other.
     """
     prints = cut(fingerprints(documents, shingle_words))
-    known = cut(_with_classes(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), most))
+    classes = connected_components(similar_fingerprints(prints, most))
+    classes = classes.select(F.col("node").alias("fingerprint"), "component")
+    known = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+             .join(classes, "fingerprint", "left")
+             .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    known = cut(known)
     least = known.groupBy("component").agg(F.min("first").alias("component_id"))
     names = known.join(least, "component").select("fingerprint", "component_id")
     return prints.join(names, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def _with_classes(prints: DataFrame, most: int) -> DataFrame:
-    """Add ``component``, one fingerprint that names the class, to rows with distinct fingerprints."""
-    classes = connected_components(similar_fingerprints(prints, most)).withColumnRenamed("node", "fingerprint")
-    return prints.join(classes, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-
-
 def keep_first(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
     """One document of each near-duplicate class, the one with the smallest ``doc_id``; columns unchanged.
 
@@ -243,7 +242,9 @@ def keep_first(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, most: i
     prints = cut(fingerprints(documents, shingle_words, text_key(F.col("text"))))
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).alias("id"), "key")
     firsts = cut(prints.groupBy("fingerprint").agg(F.min(row).alias("first")))
-    firsts = _with_classes(firsts, most).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    classes = connected_components(similar_fingerprints(firsts, most)).withColumnRenamed("node", "fingerprint")
+    firsts = (firsts.join(classes, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint"))
+              .agg(F.min("first").alias("first")).select("first.*"))
     whole = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("whole")).select(
         "whole", F.col("whole.doc_id").isNull().alias("nameless"),
         F.coalesce(F.col("whole.doc_id").cast("long"), F.lit(0)).alias("id"), text_key(F.col("whole.text")).alias("key"))
