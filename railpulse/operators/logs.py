@@ -46,17 +46,21 @@ def lost_messages(messages: DataFrame) -> DataFrame:
         missing.alias("missing"), F.col("prev_received_at").alias("before_at"), F.col("received_at").alias("after_at"))
 
 
+def effective_times(messages: DataFrame) -> DataFrame:
+    """Each landed message's ``effective_at``: the greatest landing time up to it in its partition, which never steps back."""
+    bucket = F.floor(F.col("msg_offset") / F.lit(OFFSETS_PER_BUCKET))
+    narrow = messages.groupBy(*PARTITION, "msg_offset").agg(F.min("received_at").alias("received_at"), F.min("feed_id").alias("feed_id"))
+    return scan.running(narrow, PARTITION, ["msg_offset"], F.col("received_at"), "effective_at", bucket, how="max")
+
+
 def merged_log(messages: DataFrame) -> DataFrame:
     """Number each operator's messages over all partitions, keeping every partition's own order.
 
-    Partitions are merged by ``effective_at``: the greatest landing time up to a
-    message in its partition, which never steps back. Payloads join the numbered
+    Partitions are merged by :func:`effective_times`. Payloads join the numbered
     offsets at the end, so the ordering steps move only keys and times.
     """
     key = [*PARTITION, "msg_offset"]
-    bucket = F.floor(F.col("msg_offset") / F.lit(OFFSETS_PER_BUCKET))
-    narrow = messages.groupBy(*key).agg(F.min("received_at").alias("received_at"), F.min("feed_id").alias("feed_id"))
-    df = scan.running(narrow, PARTITION, ["msg_offset"], F.col("received_at"), "effective_at", bucket, how="max")
+    df = effective_times(messages)
     hour = F.floor(F.unix_micros("effective_at") / F.lit(3_600_000_000))
     df = scan.running(df, ["feed_id"], ["effective_at", *key], F.lit(1).cast("bigint"), "seq", hour)
     payloads = messages.select(*key, "payload").dropDuplicates(key)

@@ -54,7 +54,7 @@ def decode_snapshots(dec: DataFrame) -> DataFrame:
                      "header_timestamp")
 
 
-def _clean(entities: DataFrame, need_timestamp: bool) -> DataFrame:
+def clean_entities(entities: DataFrame, need_timestamp: bool) -> DataFrame:
     ok = F.col("train_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     if need_timestamp:
         ok = ok & F.col("timestamp").isNotNull()
@@ -64,7 +64,7 @@ def _clean(entities: DataFrame, need_timestamp: bool) -> DataFrame:
 
 def latest_from_snapshots(entities: DataFrame) -> DataFrame:
     """Each train's newest report by report time; ties to the latest fetch, snapshot, element."""
-    df = _clean(entities, need_timestamp=False)
+    df = clean_entities(entities, need_timestamp=False)
     key = F.struct(F.col("timestamp").isNotNull(), F.coalesce("timestamp", F.lit(0)), "fetched_at",
                    "snapshot_id", "entity_idx")
     cols = ["latitude", "longitude", "bearing", "timestamp", "trip_id", "start_time"]
@@ -74,7 +74,7 @@ def latest_from_snapshots(entities: DataFrame) -> DataFrame:
 
 def history_from_snapshots(entities: DataFrame) -> DataFrame:
     """One row per (train, report time): its first occurrence by fetch time, snapshot, element."""
-    df = _clean(entities, need_timestamp=True)
+    df = clean_entities(entities, need_timestamp=True)
     cols = ["latitude", "longitude", "bearing", "trip_id", "start_time"]
     first = df.groupBy("train_id", "timestamp").agg(
         F.min_by(F.struct(*cols), F.struct("fetched_at", "snapshot_id", "entity_idx")).alias("_r"))
