@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from railpulse.llm.text import WORD, cut, join_facts
 
-# A line is common when it is in more than this share of its host's different
-# texts, and in more than this many of them.
-COMMON_SHARE = 0.05
-COMMON_TEXTS = 20
+# A line is common when it is in more of its host's different texts than this times their
+# square root: in 7 of 10, 21 of 100, 201 of 10,000, 2,001 of a million.
+COMMON_ROOTS = 2
 LEAST_WORDS = 50
 # A document is depleted when boilerplate made up more than this share of it and too few words remain.
 DEPLETED_SHARE = 0.5
@@ -66,11 +65,11 @@ def common_lines(lines: DataFrame) -> DataFrame:
     """
     texts = lines.groupBy("host", "key", "text_key").agg(F.min("doc_id").alias("first_doc"))
     found = (texts.groupBy("host", "key").agg(F.count(F.lit(1)).alias("n"), F.min("first_doc").alias("first_doc"))
-             .where(F.col("n") > COMMON_TEXTS))
+             .where(F.col("n") > COMMON_ROOTS))  # the limit of the smallest host; fewer rows to join
     hosts = (lines.select("host", "text_key").distinct().groupBy(F.col("host").alias("of"))
              .agg(F.count(F.lit(1)).alias("host_texts")))
     return (found.join(hosts, F.col("host").eqNullSafe(F.col("of")))
-            .where(F.col("n") > COMMON_SHARE * F.col("host_texts")).select("host", "key", "first_doc"))
+            .where(F.col("n") > COMMON_ROOTS * F.sqrt("host_texts")).select("host", "key", "first_doc"))
 
 
 def _judge(documents: DataFrame) -> DataFrame:
@@ -105,7 +104,12 @@ def assess(documents: DataFrame) -> DataFrame:
 
 
 def clean(documents: DataFrame) -> DataFrame:
-    """The documents that the rules keep, without their common lines; columns unchanged."""
+    """The documents that the rules keep, without their common lines; columns unchanged.
+
+    Null and empty texts fail the rules and go. Repeated rows all stay or all go,
+    and so do rows with equal texts but for the first, which keeps its common
+    lines. Null ids and null hosts are values like any other.
+    """
     facts = (_judge(documents).where("kept").groupBy("doc_id", "text_key", F.col("source").alias("host"))
              .agg(F.first("common").alias("common")))
     kept = join_facts(documents, facts).where(F.col("whole.source").eqNullSafe(F.col("host")))
