@@ -57,6 +57,13 @@ def with_routes(reports: DataFrame, routes: DataFrame, trips: DataFrame | None,
     return df.drop("_msg_route", "_known", "_trip_route", "agency_id")
 
 
+def trip_lines(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """The line of every timetabled trip: ``feed_id, trip_id, line``."""
+    routes = first_per_key(routes.where("route_id is not null"), ["feed_id", "route_id"]).select("feed_id", "route_id", "line")
+    return (first_per_key(trips.where("trip_id is not null"), ["feed_id", "trip_id"])
+            .join(routes, ["feed_id", "route_id"]).select("feed_id", "trip_id", "line"))
+
+
 def activity_rows(enriched_history: DataFrame) -> DataFrame:
     return enriched_history.where(F.col("line").isNotNull() & F.col("timestamp").isNotNull())
 

@@ -111,29 +111,54 @@ def produced_messages(dec: DataFrame, notice: str = rt.FEED_NOTICE) -> DataFrame
                      F.when(n > 0, data).otherwise(heartbeat).alias("payload"))
 
 
-def latest_stop_predictions(dec: DataFrame) -> DataFrame:
-    """The last predicted arrival and departure of every trip at every stop.
+TRIP_DAY = ["feed_id", "trip_id", "start_date"]
 
-    Stops that later updates leave out keep their last prediction. A trip that its
-    last update cancels has no rows.
+
+def stop_updates(dec: DataFrame) -> DataFrame:
+    """The last update of every trip at every stop, and the last update that named the trip there.
+
+    ``arrived`` and ``seen`` tell when these came, so that results of several sets of
+    snapshots can be combined by :func:`combine_stop_updates`. An update without stops
+    has a row with a null ``stop_id``: it can still cancel its trip.
     """
-    trip = ["feed_id", "trip_id", "start_date"]
     updates = usable(dec).select("feed_id", "fetched_at", "snapshot_id", F.explode("decoded.entities").alias("e")).select(
         "feed_id", "fetched_at", "snapshot_id", F.col("e.entity_idx").alias("entity_idx"), "e.trip_update.*")
     updates = updates.where(F.col("trip_id").isNotNull())
-    # The outer explode keeps an update without stops: it can still cancel its trip.
-    stops = updates.select(*trip, "fetched_at", "snapshot_id", "entity_idx", "canceled",
+    stops = updates.select(*TRIP_DAY, "fetched_at", "snapshot_id", "entity_idx", "canceled",
                            F.posexplode_outer("stops").alias("position", "stop"))
-    arrived = F.struct("fetched_at", "snapshot_id", "entity_idx", "position")
-    last = stops.groupBy(*trip, F.col("stop.stop_id").alias("stop_id")).agg(
-        F.max_by("stop", arrived).alias("stop"), F.max(F.struct(*[arrived[c] for c in (
-            "fetched_at", "snapshot_id", "entity_idx")], "canceled")).alias("seen"))
-    last = last.withColumn("final", F.max("seen").over(Window.partitionBy(*trip)))
-    return last.where(F.col("stop_id").isNotNull() & ~F.col("final.canceled")).select(
-        *trip, "stop_id", *[F.col(f"stop.{c}").alias(c) for c in (
+    order = ["fetched_at", "snapshot_id", "entity_idx"]
+    return combine_stop_updates(stops.select(
+        *TRIP_DAY, F.col("stop.stop_id").alias("stop_id"), "stop", F.struct(*order, "position").alias("arrived"),
+        F.struct(*order, "canceled").alias("seen")))
+
+
+def combine_stop_updates(updates: DataFrame) -> DataFrame:
+    """One row per trip and stop from several: what arrived last counts."""
+    return updates.groupBy(*TRIP_DAY, "stop_id").agg(
+        F.max_by("stop", "arrived").alias("stop"), F.max("arrived").alias("arrived"), F.max("seen").alias("seen"))
+
+
+def with_cancellations(updates: DataFrame) -> DataFrame:
+    """Adds ``canceled``: whether the trip's last update, at whatever stops, cancels it."""
+    return updates.withColumn("canceled", F.max("seen").over(Window.partitionBy(*TRIP_DAY))["canceled"])
+
+
+def predictions(updates: DataFrame) -> DataFrame:
+    """The predictions that still hold, from :func:`stop_updates` with their cancellations."""
+    return updates.where(F.col("stop_id").isNotNull() & ~F.col("canceled")).select(
+        *TRIP_DAY, "stop_id", *[F.col(f"stop.{c}").alias(c) for c in (
             "stop_sequence", "arrival_time", "arrival_delay_s", "departure_time", "departure_delay_s", "status")])
 
 
+def latest_stop_predictions(dec: DataFrame) -> DataFrame:
+    """The last predicted arrival and departure of every trip at every stop.
+
+    Stops that later updates leave out keep their last prediction. A trip that its
+    last update cancels has no rows.
+    """
+    return predictions(with_cancellations(stop_updates(dec)))
+
+
 def service_alerts(dec: DataFrame) -> DataFrame:
     """Every alert: when it was shown, and its latest text, routes and stops."""
     shown = usable(dec).select("feed_id", "fetched_at", "snapshot_id", F.explode("decoded.entities").alias("e"))
