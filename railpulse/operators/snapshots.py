@@ -159,6 +159,15 @@ def latest_stop_predictions(dec: DataFrame) -> DataFrame:
     return predictions(with_cancellations(stop_updates(dec)))
 
 
+def last_alerts(dec: DataFrame) -> DataFrame:
+    """Each alert's last version: when it was shown and the routes it names."""
+    shown = usable(dec).select("feed_id", "fetched_at", "snapshot_id", F.explode("decoded.entities").alias("e")).where("e.alert is not null")
+    order = F.struct("fetched_at", "snapshot_id", "e.entity_idx")
+    last = F.struct(F.col("fetched_at").alias("last_seen_at"), "snapshot_id", "e.alert.route_ids")
+    return shown.groupBy("feed_id", F.col("e.record_id").alias("alert_id")).agg(F.max_by(last, order).alias("r")).select(
+        "feed_id", "alert_id", "r.*")
+
+
 def service_alerts(dec: DataFrame) -> DataFrame:
     """Every alert: when it was shown, and its latest text, routes and stops."""
     shown = usable(dec).select("feed_id", "fetched_at", "snapshot_id", F.explode("decoded.entities").alias("e"))

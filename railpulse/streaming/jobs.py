@@ -311,11 +311,12 @@ BOARD_EXTRA = {"feed_id": "string", "route_id": "string", "line": "string", "age
 
 
 def live_board_step(table: str, routes: DataFrame, trips: DataFrame, agency: DataFrame,
-                    buckets: int = LIVE_BUCKETS):
+                    buckets: int = LIVE_BUCKETS, extra: list[str] | None = None):
+    """Merge a batch into the board; ``extra`` names further columns of the reports to keep."""
     small = are_small(routes, trips, agency)
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        latest = live_batch_latest(batch_reports(batch), ["feed_id", "route_id"])
+        latest = live_batch_latest(batch_reports(batch), ["feed_id", "route_id", *(extra or [])])
         enriched = rt.with_routes(
             latest.select("src_offset", "src_idx", "feed_id", "route_id", "trip_id")
             .withColumnRenamed("src_offset", "msg_offset").withColumnRenamed("src_idx", "entity_idx"),
