@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from railpulse import tables
 from railpulse.operators import positions
 from railpulse.streaming import jobs
+from tests.builders import entity, messages
 
 
 def reports(df):
@@ -34,6 +35,17 @@ def test_live_table_after_a_restart_equals_the_batch_result(spark, sf001, tmp_pa
     assert upserted == [reports(p.select(*positions.LIVE_COLUMNS)) for p in parts]
 
 
+def test_history_starts_empty_and_takes_each_report_once(spark, tmp_path):
+    # Made-up reports.
+    for offset, times in ((0, [900]), (10, [900, 901])):
+        sent = messages(spark, [[entity("x", float(offset), 1.0, ts=t)] for t in times], start_offset=offset)
+        sent.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+        topic = jobs.read_landed_topic(spark, f"{tmp_path}/topic")
+        jobs.start_position_history(topic, f"{tmp_path}/history", f"{tmp_path}/progress").awaitTermination()
+    got = sorted((r.timestamp, r.latitude) for r in jobs.read_history(spark, f"{tmp_path}/history").collect())
+    assert got == [(900, 0.0), (901, 10.0)]
+
+
 def test_starting_offsets_name_exactly_the_subscribed_partitions(spark):
     committed = spark.createDataFrame(
         [("live", "a", 0, 7), ("live", "b", 0, 9), ("other", "a", 1, 5), ("live", "a", 5, 1)],
