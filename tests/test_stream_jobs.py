@@ -36,14 +36,15 @@ def test_live_table_after_a_restart_equals_the_batch_result(spark, sf001, tmp_pa
 
 
 def test_history_starts_empty_and_takes_each_report_once(spark, tmp_path):
-    # Made-up reports.
-    for offset, times in ((0, [900]), (10, [900, 901])):
+    # Made-up reports; the time of the second one lies beyond the calendar.
+    far = 10 ** 15
+    for offset, times in ((0, [900, far]), (10, [900, far, 901])):
         sent = messages(spark, [[entity("x", float(offset), 1.0, ts=t)] for t in times], start_offset=offset)
         sent.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
         topic = jobs.read_landed_topic(spark, f"{tmp_path}/topic")
         jobs.start_position_history(topic, f"{tmp_path}/history", f"{tmp_path}/progress").awaitTermination()
     got = sorted((r.timestamp, r.latitude) for r in jobs.read_history(spark, f"{tmp_path}/history").collect())
-    assert got == [(900, 0.0), (901, 10.0)]
+    assert got == [(900, 0.0), (901, 10.0), (far, 0.0)]
 
 
 def test_starting_offsets_name_exactly_the_subscribed_partitions(spark):
