@@ -11,8 +11,8 @@ task compares them. The steps are:
    passages side by side, and all but the earliest document's are reported back,
 5. each part cuts the reported bytes out of its texts.
 
-Suffixes are compared by hash: prefix hashes and halving find how far two
-suffixes agree. What is taken for equal is verified byte by byte.
+Suffixes whose first ``length`` bytes have a hash of their own repeat nothing and
+are not sorted. What is taken for equal is verified byte by byte.
 """
 
 from __future__ import annotations
@@ -90,91 +90,54 @@ class SuffixHashes:
         rng = np.random.default_rng(seed)
         letters = rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         base = np.uint64(int(rng.integers(1 << 60)) * 8 + 3)
-        self.data, self.length = data, length
+        self.length = length
         self.power = np.cumprod(np.full(len(data) + 1, base, dtype=np.uint64))
         self.sums = np.r_[np.uint64(0), np.cumsum(letters[data] * self.power[:-1])]
 
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """How many bytes the suffixes at ``a`` and ``b`` share, up to ``length``, by halving."""
-        low, high = np.zeros(len(a), dtype=np.int64), np.full(len(a), self.length)
-        sums, power_a, power_b = self.sums, self.power[a], self.power[b]
-        for _ in range(self.length.bit_length()):
-            middle = (low + high + 1) >> 1
-            same = (sums[a + middle] - sums[a]) * power_b == (sums[b + middle] - sums[b]) * power_a
-            low, high = np.where(same, middle, low), np.where(same, high, np.maximum(middle - 1, low))
-        return low
+    def passages(self, starts: np.ndarray) -> np.ndarray:
+        """Hash of the first ``length`` bytes of each suffix, wherever it starts."""
+        return (self.sums[starts + self.length] - self.sums[starts]) * self.power[len(self.power) - 1 - starts]
 
-    def less(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether the passage at ``a`` sorts before the one at ``b``."""
-        shared = self.common(a, b)
-        inside = np.minimum(shared, self.length - 1)
-        return (shared < self.length) & (self.data[a + inside] < self.data[b + inside])
 
-
-def sort_suffixes(hashes: SuffixHashes, starts: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Order of suffixes by their first ``length`` bytes within each group, by merging.
-
-    ``groups`` ascends. All groups are merged at once: every item finds its
-    place in the neighbouring sorted block by halving.
-    """
+def sort_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Order of suffixes by their first ``length`` bytes, eight at a time from the last to the first."""
     order = np.arange(len(starts))
-    if not len(order):
-        return order
-    head = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-    size = np.diff(np.append(head, len(groups)))
-    head, size = np.repeat(head, size), np.repeat(size, size)
-    place, width = order - head, 1
-    while (size > width).any():
-        at = np.flatnonzero(size > width)
-        block = place[at] // width
-        sibling = head[at] + (block ^ 1) * width
-        low, high = sibling.copy(), np.minimum(sibling + width, head[at] + size[at])
-        item, is_left = starts[order[at]], block % 2 == 0
-        todo = np.flatnonzero(low < high)
-        while len(todo):
-            middle = (low[todo] + high[todo]) >> 1
-            other, own, left = starts[order[middle]], item[todo], is_left[todo]
-            # Equal items keep their order: those of the left block go first.
-            before = hashes.less(np.where(left, other, own), np.where(left, own, other)) == left
-            low[todo], high[todo] = np.where(before, middle + 1, low[todo]), np.where(before, high[todo], middle)
-            todo = todo[low[todo] < high[todo]]
-        moved = order.copy()
-        moved[head[at] + block // 2 * 2 * width + place[at] % width + low - np.minimum(sibling, low)] = order[at]
-        order, width = moved, width * 2
+    for place in (*range(length - 8, 0, -8), 0):
+        word = np.zeros(len(starts), dtype=np.uint64)
+        for i in range(place, place + 8):
+            word = word << np.uint64(8) | data[starts + i]
+        order = order[np.argsort(word[order], kind="stable")]
     return order
 
 
 def earliest_owners(pieces: list[bytes], grams: np.ndarray, docs: np.ndarray, length: int = LENGTH) -> list[np.ndarray]:
     """For each passage of each distinct piece, the least document that holds it in any piece.
 
-    ``grams`` are the low halves of the pieces' least gram hashes. Equal passages
-    hold it at the same place, so only those with the same gram and place are sorted together.
+    ``grams`` are the low halves of the pieces' least gram hashes. A piece with a gram
+    of its own shares no passage, and of the others only suffixes that share their
+    passage's hash with another one are sorted.
     """
     sizes = np.array([len(p) for p in pieces], dtype=np.int64)
     data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-    heads = np.cumsum(sizes) - sizes
     counts = sizes - length + 1
-    piece = np.repeat(np.arange(len(pieces)), counts)
-    start = heads[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-    owner = docs[piece].copy()
-    hashes = gram_hashes(data).astype(np.uint32)
-    here = np.flatnonzero(hashes == np.repeat(grams, sizes)[:len(hashes)])
-    offset = here[np.searchsorted(here, start)] - start
-    group = grams[piece].astype(np.uint64) << np.uint64(16) | offset.astype(np.uint64)
-    order = np.argsort(group, kind="stable")
-    _, number, members = np.unique(group[order], return_inverse=True, return_counts=True)
-    order, number = order[members[number] > 1], number[members[number] > 1]
+    owner = np.repeat(docs, counts)
+    _, number, uses = np.unique(grams, return_inverse=True, return_counts=True)
+    compared = np.flatnonzero(np.repeat(uses[number] > 1, counts))
+    start = compared + np.repeat(np.arange(len(pieces)) * (length - 1), counts)[compared]
     seed = 1
-    while len(order):
-        suffixes = SuffixHashes(data, length, seed)
-        ranked = order[sort_suffixes(suffixes, start[order], number)]
-        a, b = start[ranked[:-1]], start[ranked[1:]]
-        same = (number[1:] == number[:-1]) & (suffixes.common(a, b) == length)
-        where = np.flatnonzero(same)
-        if all((data[a[i:i + CHUNK // 64, None] + np.arange(length)] == data[b[i:i + CHUNK // 64, None] + np.arange(length)]).all()
-               for a, b in [(a[where], b[where])] for i in range(0, len(where), CHUNK // 64)):
-            first = np.flatnonzero(np.r_[True, ~same])
-            owner[ranked] = np.repeat(np.minimum.reduceat(owner[ranked], first), np.diff(np.append(first, len(ranked))))
+    while len(compared):
+        hashes = SuffixHashes(data, length, seed).passages(start)
+        order = np.argsort(hashes)
+        again = hashes[order[1:]] == hashes[order[:-1]]
+        order = order[np.r_[False, again] | np.r_[again, False]]
+        ranked = order[sort_suffixes(data, start[order], length)]
+        same = hashes[ranked[1:]] == hashes[ranked[:-1]]
+        a, b = (start[x[same]] for x in (ranked[:-1], ranked[1:]))
+        if all((data[a + i] == data[b + i]).all() for i in range(length)):
+            if len(ranked):
+                first = np.flatnonzero(np.r_[True, ~same])
+                ranked = compared[ranked]
+                owner[ranked] = np.repeat(np.minimum.reduceat(owner[ranked], first), np.diff(np.append(first, len(ranked))))
             break
         seed += 1  # two hashes collided: sort again with others
     return np.split(owner, np.cumsum(counts)[:-1])
@@ -236,12 +199,13 @@ def _report_grams(tasks: int, length: int):
 
 def _find_shared(frame: pd.DataFrame) -> pd.DataFrame:
     """Answer each part with those of its grams that two or more texts hold."""
-    once = [np.frombuffer(x, dtype="<u4") for x in frame["once"]]
-    several = [np.frombuffer(x, dtype="<u4") for x in frame["several"]]
-    grams, counts = np.unique(np.concatenate([*once, *several]), return_counts=True)
-    shared = np.union1d(grams[counts > 1], np.concatenate(several))
-    own = [np.concatenate([o[np.isin(o, shared)], s]) for o, s in zip(once, several)]
-    return pd.DataFrame({"part": frame["part"], "task": frame["task"], "grams": [x.tobytes() for x in own]})
+    once, several = (np.frombuffer(b"".join(frame[c]), dtype="<u4") for c in ("once", "several"))
+    _, number, counts = np.unique(np.concatenate([once, several]), return_inverse=True, return_counts=True)
+    counts[number[len(once):]] = 2
+    shared = counts[number[:len(once)]] > 1
+    ends = np.cumsum(frame["once"].map(len).to_numpy() // once.itemsize)
+    own = [once[a:b][shared[a:b]].tobytes() + s for a, b, s in zip(np.r_[0, ends[:-1]], ends, frame["several"])]
+    return pd.DataFrame({"part": frame["part"], "task": frame["task"], "grams": own})
 
 
 def _send_stretches(tasks: int, length: int):
@@ -278,6 +242,33 @@ def _send_stretches(tasks: int, length: int):
     return send
 
 
+def _repeated_spans(heads: np.ndarray, which: np.ndarray, docs: np.ndarray, owners: list[np.ndarray],
+                    length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of the stretches ``heads`` that earlier documents hold, and the number of each span's stretch.
+
+    ``which`` gives a stretch's distinct piece, ``docs`` and ``owners`` the first
+    document of each piece and of each of its passages.
+    """
+    # A piece that came before is repeated whole. In its first document, runs of passages may be.
+    later = heads["doc"] > docs[which]
+    whole, first = np.flatnonzero(later), np.flatnonzero(~later)
+    counts = np.array([len(o) for o in owners])
+    piece = np.repeat(np.arange(len(owners)), counts)
+    gone = np.concatenate(owners) < docs[piece]
+    cut = ~gone[1:] | ~gone[:-1] | (piece[1:] != piece[:-1])
+    begin, end = np.flatnonzero(gone & np.r_[True, cut]), np.flatnonzero(gone & np.r_[cut, True])
+    low, high = (np.searchsorted(piece[begin], which[first], side=s) for s in ("left", "right"))
+    runs = high - low
+    run = np.arange(runs.sum()) + np.repeat(low - np.cumsum(runs) + runs, runs)
+    head = (np.cumsum(counts) - counts)[piece[begin[run]]]
+    of = np.concatenate([whole, np.repeat(first, runs)])
+    spans = np.empty(len(of), dtype=_SPAN)
+    spans["text_key"] = heads["text_key"][of]
+    spans["start"] = heads["start"][of] + np.r_[np.zeros(len(whole), dtype=np.int64), begin[run] - head]
+    spans["stop"] = heads["start"][of] + np.r_[heads["size"][whole].astype(np.int64), end[run] - head + length]
+    return spans, of
+
+
 def _find_repeats(length: int):
     def find(frame: pd.DataFrame) -> pd.DataFrame:
         heads = np.frombuffer(b"".join(frame["heads"]), dtype=_SENT)
@@ -293,17 +284,10 @@ def _find_repeats(length: int):
             np.minimum.at(docs, which, heads["doc"])
             grams = np.empty(len(number), dtype=np.uint32)
             grams[which] = heads["gram"]
-            owners = earliest_owners(list(number), grams, docs, length)
-            changed = np.array([bool((o < d).any()) for o, d in zip(owners, docs)])
-            spans, of = [], []
-            for i in np.flatnonzero((heads["doc"] > docs[which]) | changed[which]).tolist():
-                key, doc, start, size, _ = heads[i].item()
-                gone = np.flatnonzero(np.diff(np.r_[False, owners[which[i]] < doc, False]))
-                for a, b in gone.reshape(-1, 2).tolist():
-                    spans.append((key, start + a, start + b + length - 1))
-                    of.append(part[i])
-            spans, of = np.array(spans, dtype=_SPAN), np.array(of)
-            found += [(p, _merge(spans[of == p]).tobytes()) for p in np.unique(of)]
+            spans, of = _repeated_spans(heads, which, docs, earliest_owners(list(number), grams, docs, length), length)
+            order = np.argsort(part[of], kind="stable")
+            parts, first = np.unique(part[of[order]], return_index=True)
+            found += [(p, _merge(s).tobytes()) for p, s in zip(parts, np.split(spans[order], first[1:]))]
         return pd.DataFrame(found, columns=["part", "spans"])
 
     return find

@@ -142,6 +142,20 @@ def test_suffixes_are_sorted_again_when_hashes_collide(monkeypatch):
     assert [o.tolist() for o in owners] == [[5], [3]] and tried == [1, 2]
 
 
+def test_only_passages_that_repeat_are_sorted(monkeypatch):
+    """Many texts around one common gram must not all be compared with each other."""
+    choose, gram, sizes, sort = random.Random(3), b"0123456789abcdef", [], repeats.sort_suffixes
+    pieces = [bytes(choose.choices(range(97, 123), k=34)) + gram for _ in range(500)]
+    pieces += [b"x" + pieces[7], b"y" + pieces[7]]
+    low = repeats.gram_hashes(np.frombuffer(gram, dtype=np.uint8)).astype(np.uint32)[0]
+    monkeypatch.setattr(repeats, "sort_suffixes", lambda *a: sizes.append(len(a[1])) or sort(*a))
+    docs = np.arange(len(pieces))[::-1].copy()
+    owners = repeats.earliest_owners(pieces, np.full(len(pieces), low), docs)
+    want = [[d] for d in docs.tolist()]
+    want[7], want[500], want[501] = [0], [1, 0], [0, 0]
+    assert [o.tolist() for o in owners] == want and sizes == [3]
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
